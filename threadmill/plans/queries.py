@@ -16,7 +16,6 @@ from threadmill.operators import audit, dedup, filters, graphs, neardup, samplin
 from threadmill.plans import collect, export, inputs
 from threadmill.session import run_dir
 from threadmill.sources import dumps, sinks
-from threadmill.sources.exported import reload_exported_comments
 
 # The month the month-scoped queries report on when run without arguments.
 DEFAULT_MONTH = "2018-01"
@@ -432,8 +431,3 @@ def export_dataset_temporal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dataset_split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return export.dataset_split_summary(export_dataset_temporal(spark, data_dir))
-
-
-def reload_written_comments(spark: SparkSession, paths) -> DataFrame:
-    """Comments exported as JSON lines, read back with C's fixed schema."""
-    return reload_exported_comments(spark, paths)

@@ -28,7 +28,8 @@ from threadmill.functions.spoilers import has_spoiler
 from threadmill.functions.text import strip_nul
 from threadmill.functions.times import epoch_to_timestamp
 
-_FALSE = F.lit(False)
+def _false() -> Column:
+    return F.lit(False)
 
 
 @dataclass(frozen=True)
@@ -50,11 +51,11 @@ def _absent(k: Column) -> Column:
 
 
 def required_string(v: Column, k: Column) -> Checked:
-    return Checked(F.when(k == J.STRING, J.as_string(v)), _absent(k), _FALSE)
+    return Checked(F.when(k == J.STRING, J.as_string(v)), _absent(k), _false())
 
 
 def optional_string(v: Column, k: Column) -> Checked:
-    return Checked(F.when(k == J.STRING, J.as_string(v)), _FALSE, _absent(k))
+    return Checked(F.when(k == J.STRING, J.as_string(v)), _false(), _absent(k))
 
 
 def comment_id(v: Column, k: Column) -> Checked:
@@ -62,24 +63,24 @@ def comment_id(v: Column, k: Column) -> Checked:
     value = F.when(
         k.isin(J.STRING, J.INTEGER), decode_base36(after_last_underscore(J.as_string(v)))
     )
-    return Checked(value, _absent(k), _FALSE)
+    return Checked(value, _absent(k), _false())
 
 
 def prefixed_id(v: Column, k: Column) -> Checked:
     """A string such as ``t3_abc``, decoded after the last ``_``."""
-    return Checked(F.when(k == J.STRING, decode_prefixed_id(J.as_string(v))), _absent(k), _FALSE)
+    return Checked(F.when(k == J.STRING, decode_prefixed_id(J.as_string(v))), _absent(k), _false())
 
 
 def optional_prefixed_id(v: Column, k: Column) -> Checked:
     """Like :func:`prefixed_id`, but missing, null or empty gives NULL."""
     s = J.as_string(v)
     empty = _absent(k) | ((k == J.STRING) & (s == ""))
-    return Checked(F.when(k == J.STRING, decode_prefixed_id(s)), _FALSE, empty)
+    return Checked(F.when(k == J.STRING, decode_prefixed_id(s)), _false(), empty)
 
 
 def bare_id(v: Column, k: Column) -> Checked:
     """A string of base-36 digits with no prefix removed."""
-    return Checked(F.when(k == J.STRING, decode_base36(J.as_string(v))), _absent(k), _FALSE)
+    return Checked(F.when(k == J.STRING, decode_base36(J.as_string(v))), _absent(k), _false())
 
 
 def epoch_seconds(v: Column, k: Column) -> Checked:
@@ -89,7 +90,7 @@ def epoch_seconds(v: Column, k: Column) -> Checked:
         F.when(k.isin(J.INTEGER, J.NUMBER), J.truncated(v, "bigint"))
         .when((k == J.STRING) & s.rlike(r"^[0-9]+$"), s.try_cast("bigint"))
     )
-    return Checked(epoch_to_timestamp(seconds), _absent(k), _FALSE)
+    return Checked(epoch_to_timestamp(seconds), _absent(k), _false())
 
 
 def gilded_count(v: Column, k: Column) -> Checked:
@@ -98,7 +99,7 @@ def gilded_count(v: Column, k: Column) -> Checked:
         F.when(k == J.INTEGER, J.truncated(v, "int"))
         .when(k == J.BOOLEAN, F.when(J.as_boolean(v), F.lit(1)).otherwise(F.lit(0)))
     )
-    return Checked(value, _absent(k), _FALSE)
+    return Checked(value, _absent(k), _false())
 
 
 def count_or_zero(spark_type: str):
@@ -115,21 +116,21 @@ def count_or_zero(spark_type: str):
             .when((k == J.STRING) & (s == ""), zero)
             .when((k == J.STRING) & s.rlike(r"^[+-]?[0-9]+$"), s.try_cast(spark_type))
         )
-        return Checked(value, _FALSE, _FALSE)
+        return Checked(value, _false(), _false())
 
     return rule
 
 
 def flag(v: Column, k: Column) -> Checked:
     """True only for JSON ``true``; missing, null and ``false`` give false."""
-    value = F.when(_absent(k), _FALSE).when(k == J.BOOLEAN, J.as_boolean(v))
-    return Checked(value, _FALSE, _FALSE)
+    value = F.when(_absent(k), _false()).when(k == J.BOOLEAN, J.as_boolean(v))
+    return Checked(value, _false(), _false())
 
 
 def string_or_empty(v: Column, k: Column) -> Checked:
     """A string; missing gives ``""``; an explicit null counts as missing."""
     value = F.when(k == J.MISSING, F.lit("")).when(k == J.STRING, J.as_string(v))
-    return Checked(value, k == J.NULL, _FALSE)
+    return Checked(value, k == J.NULL, _false())
 
 
 COMMENT_FIELDS = {
