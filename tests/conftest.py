@@ -46,3 +46,9 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def sf01() -> str:
     return os.path.join(data_root(), "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def compare_dir() -> str:
+    """Scale used for whole-table comparisons: ``TEST_SCALE`` (default sf0.001)."""
+    return os.path.join(data_root(), os.environ.get("TEST_SCALE", "sf0.001"))

@@ -12,8 +12,8 @@ STATEMENTS = {n: s for n, s in reference_statements().items() if hasattr(queries
 
 
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
-def test_matches_duckdb(spark, sf01, name):
-    df = getattr(queries, name)(spark, sf01)
+def test_matches_duckdb(spark, compare_dir, name):
+    df = getattr(queries, name)(spark, compare_dir)
     got = spark_rows(df)
-    want = duck_rows(duck(sf01), STATEMENTS[name], df.columns)
+    want = duck_rows(duck(compare_dir), STATEMENTS[name], df.columns)
     assert got == want, diff(got, want)
