@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from threadmill.functions.text import tokens
 from threadmill.operators.ranking import with_position
+from threadmill.session import shared_dir
 
 DEFAULT_MAX_DISTANCE = 0.1
 EXPORT_MAX_DISTANCE = 0.05
@@ -116,11 +117,14 @@ def token_sets(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         "id", F.array_sort(F.array_distinct(tokens(F.col("text")))).alias("tokens")
     ).where(F.size("tokens") > 0)
     keyed = keyed.select("id", "tokens", F.unhex(F.md5(F.concat_ws(" ", "tokens"))).alias("set_id"))
+    # Both outputs, and every join after them, read this table: write it once.
+    shared_dir(keyed.sparkSession)
+    keyed = keyed.checkpoint(eager=True)
     sets = keyed.groupBy("set_id").agg(F.first("tokens").alias("tokens")).select(
         "set_id", "tokens", F.size("tokens").alias("size")
     )
     members = keyed.select("set_id", "id").distinct()
-    return sets, members
+    return sets.checkpoint(eager=True), members.checkpoint(eager=True)
 
 
 def _threshold(max_distance: float) -> Fraction:
