@@ -315,6 +315,10 @@ def community_spoiler_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.community_spoiler_rates(inputs.deduplicated(spark, data_dir))
 
 
+def author_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.author_activity(inputs.deduplicated(spark, data_dir))
+
+
 def late_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.late_comments(inputs.comments(spark, data_dir))
 

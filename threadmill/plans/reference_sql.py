@@ -241,6 +241,13 @@ def reference_statements() -> dict[str, str]:
             "FROM c GROUP BY id HAVING count(*) >= 2",
             "c",
         ),
+        "author_activity": _q(
+            "SELECT author, count(*) AS comments, count(*) FILTER (WHERE contains_spoiler) AS spoiler_comments, "
+            "count(DISTINCT subreddit) AS communities, count(DISTINCT date_trunc('month', created)) AS months, "
+            "min(created) AS first_created, max(created) AS last_created, "
+            "count(*) FILTER (WHERE contains_spoiler) / count(*) AS share FROM d GROUP BY author",
+            "d",
+        ),
         "late_comments": _q(
             "SELECT * FROM (SELECT dump_file, line_no, id, created, CAST("
             "(CAST(regexp_extract(dump_file, '-([0-9]{4})-([0-9]{2})-', 1) AS INTEGER) * 12 "
