@@ -280,8 +280,8 @@ def reference_statements() -> dict[str, str]:
         "monthly_matrix": _q(
             "SELECT m.month, l.subreddit, coalesce(mc.count, 0) AS count FROM (SELECT DISTINCT month FROM mc) m "
             "CROSS JOIN (SELECT DISTINCT subreddit FROM top) l LEFT JOIN mc ON mc.month = m.month "
-            "AND mc.subreddit = l.subreddit UNION ALL SELECT month, NULL, sum(count) FILTER "
-            "(WHERE subreddit NOT IN (SELECT subreddit FROM top)) FROM mc GROUP BY month",
+            "AND mc.subreddit = l.subreddit UNION ALL SELECT month, NULL, coalesce(sum(count) FILTER "
+            "(WHERE subreddit NOT IN (SELECT subreddit FROM top)), 0) FROM mc GROUP BY month",
             "top",
         ),
         "community_ranking": _q(
