@@ -159,7 +159,16 @@ def convert_text(text: Column, text_mode: str = "plain", classify: str = "docume
         raise ValueError(f"text_mode must be one of {TEXT_MODES}, got {text_mode!r}")
     if classify not in CLASSIFY_MODES:
         raise ValueError(f"classify must be one of {CLASSIFY_MODES}, got {classify!r}")
-    html = render_markup(text)
+    return convert_rendered(render_markup(text), text_mode, classify)
+
+
+def convert_rendered(html: Column, text_mode: str = "plain", classify: str = "document") -> Column:
+    """:func:`convert_text` from already rendered HTML, so several modes can
+    share one rendering."""
+    if text_mode not in TEXT_MODES:
+        raise ValueError(f"text_mode must be one of {TEXT_MODES}, got {text_mode!r}")
+    if classify not in CLASSIFY_MODES:
+        raise ValueError(f"classify must be one of {CLASSIFY_MODES}, got {classify!r}")
     if text_mode == "plain" and classify == "document":
         return unescape_html(strip_tags(html))
     tagged = retag_spoilers(html)

@@ -56,6 +56,11 @@ def _ingest(parsed: DataFrame, path: str, columns: list[str]) -> tuple[DataFrame
     return accepted, rejected
 
 
+def read_ingested(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """Accepted rows of dump lines written by :func:`ingest_comments` or :func:`ingest_posts`."""
+    return spark.read.parquet(path).where(F.col("status") == "accepted").select(*columns)
+
+
 def statistics_job(spark: SparkSession, comment_dump: DataFrame, out_dir: str, top_n: int = stats.TOP_N) -> DataFrame:
     """The statistics job.
 
@@ -137,18 +142,25 @@ def negatives_job(
     positives_path: str,
     out_dir: str,
     seed: int = sampling.SAMPLE_SEED,
+    ingested_dir: str | None = None,
 ) -> DataFrame:
     """The negatives job: the negative pool sampled per community to match the
     positives written at ``positives_path``.
 
     Writes ``balance_fractions`` (Parquet; communities short of negatives are
     also logged as warnings) and ``negatives`` (JSON lines) under ``out_dir``;
-    returns the sampled negatives.
+    returns the sampled negatives. With ``ingested_dir`` (the folder of an
+    earlier positives job over the same dumps) the parsed comments and posts
+    written there are reused instead of parsing the dumps again.
     """
     names = _checked_allowlist(allowlist_file)
     positives = reload_exported_comments(spark, positives_path)
-    comments, _ = ingest_comments(comment_dump, out_dir)
-    posts, _ = ingest_posts(post_dump, out_dir)
+    if ingested_dir is None:
+        comments, _ = ingest_comments(comment_dump, out_dir)
+        posts, _ = ingest_posts(post_dump, out_dir)
+    else:
+        comments = read_ingested(spark, f"{ingested_dir}/comment_lines", schemas.COMMENT_COLUMNS)
+        posts = read_ingested(spark, f"{ingested_dir}/post_lines", schemas.POST_COLUMNS)
     d = dedup.drop_exact_duplicates(comments)
     pool = materialize(negative_pool(d, posts, names), f"{out_dir}/negative_pool")
     fractions = materialize(

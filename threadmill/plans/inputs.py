@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from threadmill.operators.dedup import drop_exact_duplicates
 from threadmill.session import shared_dir
 from threadmill.sources.allowlist import read_allowlist
-from threadmill.sources.dumps import normalize_comments, normalize_posts
+from threadmill.sources.dumps import normalize_comments, normalize_posts, spread_lines
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -20,11 +20,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def comment_dump(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "comment_dump")
+    return spread_lines(read_table(spark, data_dir, "comment_dump"))
 
 
 def post_dump(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "post_dump")
+    return spread_lines(read_table(spark, data_dir, "post_dump"))
 
 
 def allowlist_file(spark: SparkSession, data_dir: str) -> DataFrame:

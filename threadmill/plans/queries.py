@@ -229,11 +229,12 @@ def convert_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every comment in the four modes, one column each."""
     c = inputs.comments(spark, data_dir)
     modes = [(m, k) for m in markup.TEXT_MODES for k in markup.CLASSIFY_MODES]
-    return c.select(
+    rendered = c.select("dump_file", "line_no", "id", markup.render_markup(F.col("text")).alias("_html"))
+    return rendered.select(
         "dump_file",
         "line_no",
         "id",
-        *[markup.convert_text(F.col("text"), m, k).alias(f"{m}_{k}") for m, k in modes],
+        *[markup.convert_rendered(F.col("_html"), m, k).alias(f"{m}_{k}") for m, k in modes],
     )
 
 
@@ -351,7 +352,14 @@ def balance_fractions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balanced_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sampling.balanced_sample(negative_pool(spark, data_dir), balance_fractions(spark, data_dir))
+    """The pool is built once and stored, then counted and sampled."""
+    d = inputs.stored(inputs.deduplicated(spark, data_dir))
+    posts = inputs.stored(inputs.posts(spark, data_dir))
+    names = inputs.allowlist(spark, data_dir)
+    pool = inputs.stored(collect.negative_pool(d, posts, names))
+    positives = collect.positive_examples(d, posts, names)
+    fractions = sampling.balance_fractions(stats.community_counts(positives), stats.community_counts(pool))
+    return sampling.balanced_sample(pool, fractions)
 
 
 def order_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -399,6 +407,7 @@ def _negatives_job(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
         inputs.allowlist_file(spark, data_dir),
         f"{out}/positives_job/positives",
         f"{out}/negatives_job",
+        ingested_dir=f"{out}/positives_job",
     )
 
 

@@ -281,6 +281,20 @@ def parse_post_dump(dump: DataFrame) -> DataFrame:
     return fence(typed)
 
 
+def spread_lines(dump: DataFrame) -> DataFrame:
+    """Spread dump lines over at least twice the cluster's cores before parsing.
+
+    Parsing is CPU-bound, and a dump stored as one large file or row group
+    reads as a single task. A table already split into more pieces than that
+    (any large dump) is left as it is; a small one is dealt out round-robin,
+    which Spark keeps deterministic on retry.
+    """
+    target = 2 * dump.sparkSession.sparkContext.defaultParallelism
+    if dump.rdd.getNumPartitions() >= target:
+        return dump
+    return dump.repartition(target)
+
+
 def fence(df: DataFrame) -> DataFrame:
     """Stop filters on derived columns from being pushed below the parse.
 
