@@ -273,7 +273,7 @@ def near_duplicate_ids(pairs: DataFrame) -> DataFrame:
 
 
 def near_duplicate_members(df: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows whose id is in some pair (the literal result of the original job)."""
+    """Rows whose id is in some pair: the near duplicates themselves, for review."""
     return df.join(ids, "id", "left_semi").select(*df.columns)
 
 
