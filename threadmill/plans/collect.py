@@ -8,8 +8,6 @@ rather than recomputed, which also cuts the lineage.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +17,6 @@ from threadmill.sources import dumps, sinks
 from threadmill.sources.allowlist import inline_names, read_allowlist
 from threadmill.sources.exported import reload_exported_comments
 
-log = logging.getLogger(__name__)
-
-
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and read it back."""
     df.write.mode("errorifexists").parquet(path)
@@ -167,11 +162,7 @@ def negatives_job(
         sampling.balance_fractions(stats.community_counts(positives), stats.community_counts(pool)),
         f"{out_dir}/balance_fractions",
     )
-    for row in fractions.where("short").select("subreddit", "positives", "negatives").collect():
-        log.warning(
-            "community %s has %d positives but only %d negatives; keeping all of them",
-            row["subreddit"], row["positives"], row["negatives"],
-        )
+    sampling.report_short(fractions)
     sample = sampling.balanced_sample(pool, fractions, seed)
     sinks.write_json(sample, f"{out_dir}/negatives")
     return reload_exported_comments(spark, f"{out_dir}/negatives")

@@ -346,9 +346,14 @@ def thread_depth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balance_fractions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sampling.balance_fractions(
-        stats.community_counts(_positives(spark, data_dir)), stats.community_counts(negative_pool(spark, data_dir))
+    """Fractions per community, stored; communities short of negatives are logged."""
+    fractions = inputs.stored(
+        sampling.balance_fractions(
+            stats.community_counts(_positives(spark, data_dir)), stats.community_counts(negative_pool(spark, data_dir))
+        )
     )
+    sampling.report_short(fractions)
+    return fractions
 
 
 def balanced_sample(spark: SparkSession, data_dir: str) -> DataFrame:
