@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadmill import schemas
@@ -337,15 +337,17 @@ def reject_reason_counts(comment_dump: DataFrame, post_dump: DataFrame) -> DataF
     """Rejected lines per kind, dump file and reason, with the file's total line count.
 
     One aggregation per dump table: each file's rejects per reason and its
-    total lines come out of the same grouping, so the dump is scanned once.
+    total lines come out of the same grouping, so each dump is parsed once.
     """
 
     def per_file(parsed: DataFrame, kind: str) -> DataFrame:
         by_reason = parsed.groupBy("dump_file", "reason").agg(F.count(F.lit(1)).alias("lines"))
-        totals = by_reason.groupBy("dump_file").agg(F.sum("lines").alias("total_lines"))
+        # One row per file and reason: a window over that small table gives the
+        # file's total without a second pass over the dump.
+        total = F.sum("lines").over(Window.partitionBy("dump_file"))
         return (
-            by_reason.where(F.col("reason").isNotNull())
-            .join(totals, "dump_file")
+            by_reason.select("dump_file", "reason", "lines", total.alias("total_lines"))
+            .where(F.col("reason").isNotNull())
             .select(F.lit(kind).alias("kind"), "dump_file", "reason", "lines", "total_lines")
         )
 
