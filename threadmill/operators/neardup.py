@@ -8,13 +8,13 @@ The joins work on distinct sets: rows with identical sets collapse into one set
 (their pairs are at distance 0), so repeated short replies cost one set, not
 one row each. Candidate set pairs come from one of three plans:
 
-* **prefix filtering** (exact, thresholds of similarity 0.5 and above): with
-  tokens ordered rarest first, two sets above the threshold must share a token
-  among the first ``|A| - floor(t |A|)`` of each, so only those prefix tokens
-  are joined, and common words rarely take part;
-* **overlap counting** (exact, low thresholds): every shared token is counted
-  per set pair; the work grows with the square of each token's document
-  frequency, as the result itself does at such thresholds;
+* **prefix filtering** (exact, the default): with tokens ordered rarest
+  first, two sets above the threshold must share a token among the first
+  ``|A| - floor(t |A|)`` of each, so only those prefix tokens are joined and a
+  set's most common words stay out of the join;
+* **overlap counting** (exact, on request): every shared token is counted per
+  set pair; the work grows with the square of each token's document
+  frequency, so it suits small inputs only;
 * **banded min-hash** (approximate, no false pairs): 16 bands of 8 min-hashes;
   sets agreeing on a whole band are candidates.
 
@@ -228,17 +228,15 @@ def _expand(set_pairs: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def near_duplicate_pairs(
-    rows: DataFrame, max_distance: float = DEFAULT_MAX_DISTANCE, method: str = "auto"
+    rows: DataFrame, max_distance: float = DEFAULT_MAX_DISTANCE, method: str = "prefix"
 ) -> DataFrame:
     """All id pairs (a < b) of rows whose token-set distance is below ``max_distance``.
 
     ``rows`` needs ``id`` and ``text``. Equal ids never pair; rows without
-    tokens never pair. ``method`` is ``"prefix"``, ``"overlap"`` or ``"auto"``
-    (prefix filtering from similarity 0.5 up, overlap counting below).
+    tokens never pair. ``method`` is ``"prefix"`` (the default) or
+    ``"overlap"``; both are exact.
     """
     d = _threshold(max_distance)
-    if method == "auto":
-        method = "prefix" if d <= Fraction(1, 2) else "overlap"
     sets, members = token_sets(rows)
     if method == "prefix":
         set_pairs = _verify(_prefix_candidates(sets, d), sets, d)
