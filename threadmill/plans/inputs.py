@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from threadmill.operators.dedup import drop_exact_duplicates
-from threadmill.session import shared_dir
+from threadmill.session import stored
 from threadmill.sources.allowlist import read_allowlist
 from threadmill.sources.dumps import normalize_comments, normalize_posts, spread_lines
 
@@ -53,17 +53,11 @@ def deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comments without any repeated text, D.
 
     Deduplication reads C three times (digest counts, the rows with a repeated
-    digest, and the anti join), so C is checkpointed once instead of parsing
-    the dump three times.
+    digest, and the anti join), so C is stored once instead of parsing the
+    dump three times.
     """
     return drop_exact_duplicates(stored(comments(spark, data_dir)))
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """``df`` written once to the shared folder and read from there."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def allowlist(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_allowlist(allowlist_file(spark, data_dir))

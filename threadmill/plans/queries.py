@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from threadmill.functions import markup
 from threadmill.operators import audit, dedup, filters, graphs, neardup, sampling, stats, versions
 from threadmill.plans import collect, export, inputs
-from threadmill.session import run_dir
+from threadmill.session import run_dir, stored
 from threadmill.sources import dumps, sinks
 
 # The month the month-scoped queries report on when run without arguments.
@@ -347,7 +347,7 @@ def thread_depth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balance_fractions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fractions per community, stored; communities short of negatives are logged."""
-    fractions = inputs.stored(
+    fractions = stored(
         sampling.balance_fractions(
             stats.community_counts(_positives(spark, data_dir)), stats.community_counts(negative_pool(spark, data_dir))
         )
@@ -358,10 +358,10 @@ def balance_fractions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balanced_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pool is built once and stored, then counted and sampled."""
-    d = inputs.stored(inputs.deduplicated(spark, data_dir))
-    posts = inputs.stored(inputs.posts(spark, data_dir))
+    d = stored(inputs.deduplicated(spark, data_dir))
+    posts = stored(inputs.posts(spark, data_dir))
     names = inputs.allowlist(spark, data_dir)
-    pool = inputs.stored(collect.negative_pool(d, posts, names))
+    pool = stored(collect.negative_pool(d, posts, names))
     positives = collect.positive_examples(d, posts, names)
     fractions = sampling.balance_fractions(stats.community_counts(positives), stats.community_counts(pool))
     return sampling.balanced_sample(pool, fractions)

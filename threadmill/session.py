@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -53,3 +53,14 @@ def run_dir(spark: SparkSession, job: str) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def stored(df: DataFrame, name: str = "stored") -> DataFrame:
+    """``df`` written once as Parquet under the shared folder and read back.
+
+    This cuts the lineage like ``checkpoint()``, and the columnar copy lets
+    every later read prune columns and push filters into the scan.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
