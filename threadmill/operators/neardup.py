@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from threadmill.functions.text import tokens
 from threadmill.operators.ranking import with_position
-from threadmill.session import stored
+from threadmill.session import checkpointed
 
 DEFAULT_MAX_DISTANCE = 0.1
 EXPORT_MAX_DISTANCE = 0.05
@@ -118,12 +118,12 @@ def token_sets(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     ).where(F.size("tokens") > 0)
     keyed = keyed.select("id", "tokens", F.unhex(F.md5(F.concat_ws(" ", "tokens"))).alias("set_id"))
     # Both outputs, and every join after them, read this table: write it once.
-    keyed = stored(keyed, "token_sets")
+    keyed = checkpointed(keyed)
     sets = keyed.groupBy("set_id").agg(F.first("tokens").alias("tokens")).select(
         "set_id", "tokens", F.size("tokens").alias("size")
     )
     members = keyed.select("set_id", "id").distinct()
-    return stored(sets, "token_sets"), stored(members, "token_set_members")
+    return checkpointed(sets), checkpointed(members)
 
 
 def _threshold(max_distance: float) -> Fraction:

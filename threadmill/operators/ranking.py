@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadmill.session import shuffle_partitions, stored
+from threadmill.session import checkpointed, shuffle_partitions
 
 
 def with_position(
@@ -37,7 +37,7 @@ def with_position(
     # Counts and rows must come from the same partitioning: a re-evaluation may
     # sample other range bounds (the input's own plan can change at run time),
     # so the tagged rows are written once to the shared folder and read twice.
-    tagged = stored(tagged, "positions")
+    tagged = checkpointed(tagged)
     sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_pid", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))

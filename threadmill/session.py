@@ -63,4 +63,29 @@ def stored(df: DataFrame, name: str = "stored") -> DataFrame:
     """
     path = run_dir(df.sparkSession, name)
     df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return spread(df.sparkSession.read.parquet(path))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread ``df`` over at least twice the cluster's cores.
+
+    Small tables (one file, one row group, or a few files after adaptive
+    execution coalesced the partitions that wrote them) read as a few tasks,
+    which starves the CPU-heavy steps after them. A table that already has
+    that many pieces, as any large one does, is left as it is; a small one is
+    dealt out round-robin, which Spark keeps deterministic on retry.
+    """
+    target = 2 * df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df.checkpoint()`` into the shared folder.
+
+    Used for narrow intermediates that are read whole, where a columnar copy
+    would buy nothing over Spark's own checkpoint files.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -27,6 +27,7 @@ from threadmill.functions.ids import after_last_underscore, decode_base36, decod
 from threadmill.functions.spoilers import has_spoiler
 from threadmill.functions.text import strip_nul
 from threadmill.functions.times import epoch_to_timestamp
+from threadmill.session import spread
 
 def _false() -> Column:
     return F.lit(False)
@@ -282,17 +283,12 @@ def parse_post_dump(dump: DataFrame) -> DataFrame:
 
 
 def spread_lines(dump: DataFrame) -> DataFrame:
-    """Spread dump lines over at least twice the cluster's cores before parsing.
+    """Spread dump lines over the cluster's cores before parsing.
 
     Parsing is CPU-bound, and a dump stored as one large file or row group
-    reads as a single task. A table already split into more pieces than that
-    (any large dump) is left as it is; a small one is dealt out round-robin,
-    which Spark keeps deterministic on retry.
+    reads as a single task; see :func:`threadmill.session.spread`.
     """
-    target = 2 * dump.sparkSession.sparkContext.defaultParallelism
-    if dump.rdd.getNumPartitions() >= target:
-        return dump
-    return dump.repartition(target)
+    return spread(dump)
 
 
 def fence(df: DataFrame) -> DataFrame:
