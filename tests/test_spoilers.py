@@ -77,3 +77,17 @@ def test_strip_tags_law_on_pages(spark, compare_dir):
         if r["text"] is not None:
             outside = re.sub(r"<!--[\s\S]*?-->", "", r["text"])
             assert not re.search(r"</?[A-Za-z]", outside)
+
+
+def test_plain_conversion_keeps_every_hidden_word(spark, compare_dir):
+    import re
+
+    from threadmill.plans import inputs
+
+    c = inputs.comments(spark, compare_dir).where(spoilers.has_spoiler(F.col("text")))
+    rows = c.select(spoilers.spans(F.col("text")).alias("s"), markup.convert_text(F.col("text")).alias("out")).collect()
+    assert rows
+    for r in rows:
+        words = set(re.findall(r"\w+", r["out"]))
+        for span in r["s"]:
+            assert set(re.findall(r"\w+", span["text"])) <= words, (span["text"], r["out"])
