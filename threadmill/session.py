@@ -75,8 +75,12 @@ def spread(df: DataFrame) -> DataFrame:
     that many pieces, as any large one does, is left as it is; a small one is
     dealt out round-robin, which Spark keeps deterministic on retry.
     """
-    target = 2 * df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = 2 * df.sparkSession.sparkContext.defaultParallelism
+        pieces = df.rdd.getNumPartitions()
+    except Exception:  # a Spark Connect session exposes neither; leave df as it is
+        return df
+    if pieces >= target:
         return df
     return df.repartition(target)
 
