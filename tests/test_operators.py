@@ -7,7 +7,6 @@ import math
 import random
 from itertools import combinations
 
-from pyspark.sql import functions as F
 
 from threadmill.operators import dedup, filters, graphs, neardup, sampling, stats
 from threadmill.schemas import COMMENT_SCHEMA
