@@ -65,7 +65,7 @@ def latest_comment_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids of rows with a repeated text, written as JSON lines."""
     path = f"{run_dir(spark, 'exact_duplicate_ids')}/duplicate_ids"
-    sinks.write_json(dedup.exact_duplicate_ids(inputs.comments(spark, data_dir)), path)
+    sinks.write_json(dedup.exact_duplicate_ids(stored(inputs.comments(spark, data_dir))), path)
     return spark.read.schema("id bigint").json(path)
 
 
@@ -97,7 +97,11 @@ def minhash_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _pairs(spark: SparkSession, data_dir: str, max_distance: float = neardup.DEFAULT_MAX_DISTANCE) -> DataFrame:
-    return neardup.near_duplicate_pairs(inputs.deduplicated(spark, data_dir).select("id", "text"), max_distance)
+    return _pairs_of(inputs.deduplicated(spark, data_dir), max_distance)
+
+
+def _pairs_of(d: DataFrame, max_distance: float = neardup.DEFAULT_MAX_DISTANCE) -> DataFrame:
+    return neardup.near_duplicate_pairs(d.select("id", "text"), max_distance)
 
 
 def near_duplicate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,13 +121,13 @@ def near_duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    d = inputs.deduplicated(spark, data_dir)
-    return neardup.near_duplicate_members(d, neardup.near_duplicate_ids(_pairs(spark, data_dir)))
+    d = stored(inputs.deduplicated(spark, data_dir))
+    return neardup.near_duplicate_members(d, neardup.near_duplicate_ids(_pairs_of(d)))
 
 
 def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    d = inputs.deduplicated(spark, data_dir)
-    return neardup.near_dedup(d, neardup.near_duplicate_ids(_pairs(spark, data_dir)))
+    d = stored(inputs.deduplicated(spark, data_dir))
+    return neardup.near_dedup(d, neardup.near_duplicate_ids(_pairs_of(d)))
 
 
 def near_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -330,8 +334,8 @@ def dangling_post_refs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def allowlist_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     names = inputs.allowlist(spark, data_dir)
-    d = inputs.deduplicated(spark, data_dir)
-    posts = inputs.posts(spark, data_dir)
+    d = stored(inputs.deduplicated(spark, data_dir))
+    posts = stored(inputs.posts(spark, data_dir))
     return audit.allowlist_coverage(
         names, d, collect.positive_examples(d, posts, names), collect.negative_pool(d, posts, names)
     )
@@ -347,9 +351,13 @@ def thread_depth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balance_fractions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fractions per community, stored; communities short of negatives are logged."""
+    d = stored(inputs.deduplicated(spark, data_dir))
+    posts = stored(inputs.posts(spark, data_dir))
+    names = inputs.allowlist(spark, data_dir)
     fractions = stored(
         sampling.balance_fractions(
-            stats.community_counts(_positives(spark, data_dir)), stats.community_counts(negative_pool(spark, data_dir))
+            stats.community_counts(collect.positive_examples(d, posts, names)),
+            stats.community_counts(collect.negative_pool(d, posts, names)),
         )
     )
     sampling.report_short(fractions)
