@@ -60,3 +60,26 @@ def test_export_splits(spark, compare_dir):
     assert ds.columns == ["text", "spoiler", "permalink", "created", "split"]
     assert {r["split"] for r in ds.select("split").distinct().collect()} <= {"train", "dev", "test"}
     assert not os.path.exists(out)
+
+
+def test_approximate_cut_points_are_within_one_percent(spark, compare_dir):
+    d = inputs.deduplicated(spark, compare_dir)
+    n = d.count()
+    cuts = queries.temporal_cutoffs_approx(spark, compare_dir).first()
+    assert cuts["train_until"] <= cuts["dev_until"]
+    for value, target in ((cuts["train_until"], 0.7 * n), (cuts["dev_until"], 0.8 * n)):
+        below = d.where(F.col("created") < F.lit(value)).count()
+        upto = d.where(F.col("created") <= F.lit(value)).count()
+        assert upto > below, "the cut is the time of some row"
+        nearest = min(max(target, below + 1), upto)
+        assert abs(nearest - target) <= 0.01 * n
+
+
+def test_shuffle_seeds_give_different_orders(spark, compare_dir):
+    from threadmill.operators import sampling
+
+    d = inputs.deduplicated(spark, compare_dir)
+    a = [r["id"] for r in sampling.shuffle_rows(d, 1).orderBy("position").collect()]
+    b = [r["id"] for r in sampling.shuffle_rows(d, 2).orderBy("position").collect()]
+    again = [r["id"] for r in sampling.shuffle_rows(d.repartition(5), 1).orderBy("position").collect()]
+    assert a != b and a == again and sorted(a) == sorted(b)
