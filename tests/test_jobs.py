@@ -83,3 +83,12 @@ def test_shuffle_seeds_give_different_orders(spark, compare_dir):
     b = [r["id"] for r in sampling.shuffle_rows(d, 2).orderBy("position").collect()]
     again = [r["id"] for r in sampling.shuffle_rows(d.repartition(5), 1).orderBy("position").collect()]
     assert a != b and a == again and sorted(a) == sorted(b)
+
+
+def test_approximate_pairs_on_the_tables(spark, compare_dir):
+    exact = {(r["id_a"], r["id_b"]): r["distance"] for r in queries.near_duplicate_pairs(spark, compare_dir).collect()}
+    approx = {(r["id_a"], r["id_b"]): r["distance"] for r in queries.near_duplicate_pairs_approx(spark, compare_dir).collect()}
+    assert set(approx) <= set(exact)
+    assert all(approx[k] == exact[k] for k in approx)
+    assert len(approx) >= 0.99 * len(exact)
+    assert {k for k, v in exact.items() if v == 0.0} <= set(approx)
