@@ -54,3 +54,17 @@ def test_parse_reads_only_the_dump_columns(spark, sf001):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<dump_file:string,line_no:bigint,line:string>" in plan or "FileScan" in plan
     assert plan.count("FileScan") == 1, "the dump is scanned once"
+
+
+def test_filters_and_columns_reach_the_stored_table(spark, sf001):
+    from threadmill.operators import dedup, filters
+    from threadmill.plans import collect, inputs
+    from threadmill.session import run_dir
+
+    comments, _ = collect.ingest_comments(inputs.comment_dump(spark, sf001), run_dir(spark, "plan_test"))
+    in_month = filters.comments_in_month(comments, "2018-01").select("id")
+    plan = in_month._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters" in plan and "created" in plan.split("PushedFilters")[1].split("]")[0]
+    digests = dedup.repeated_digests(comments)
+    plan = digests._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<text:string>" in plan
