@@ -35,6 +35,7 @@ COMMON_KEPT = 1 << 20  # commonest shingles known to every task: 16 MB at most
 FLUSH = 1 << 20  # values a task gathers before it sends them on
 SIZE_STEPS = 1000  # per unit of the natural logarithm
 SIZE_REACH = 225  # ln(1 / 0.8) in steps, rounded up for the rounding of both sizes
+FILTER_BITS = 1 << 24
 REGION_SHINGLES = 1 << 22  # joined in one task; larger regions are joined in pairs of blocks
 
 _U64 = np.uint64
@@ -265,6 +266,20 @@ def join_region(sets: list[np.ndarray]) -> list[int]:
     return group.tolist()
 
 
+def _likely_members(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """``docs`` without most of those that are not among ``members``.
+
+    Ids are hashed onto a bitmap of fixed size, which travels to the texts as a
+    table of ``FILTER_BITS / 64`` rows, so that only texts of likely members are
+    moved to join them.
+    """
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    word, shift = F.shiftright(bit, 6).alias("word"), bit.bitwiseAND(F.lit(63)).cast("int").alias("shift")
+    marks = members.select(word, shift).groupBy("word").agg(F.expr("bit_or(shiftleft(1L, shift))").alias("bits"))
+    marked = docs.withColumns({"word": word, "shift": shift}).join(F.broadcast(marks), "word")
+    return marked.where("shiftrightunsigned(bits, shift) & 1 = 1").select(*docs.columns)
+
+
 def _region_groups(members: DataFrame) -> DataFrame:
     """``(doc_id, root)`` for every document of every region or pair of blocks."""
 
@@ -306,7 +321,7 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
         lambda other: F.least("block", other) * F.col("blocks") + F.greatest("block", other),
     )
     placed = placed.select("doc_id", "region", F.explode(cells).alias("cell"))
-    roots = written(_region_groups(docs.join(placed, "doc_id")).distinct(), "region-roots")
+    roots = written(_region_groups(_likely_members(docs, members).join(placed, "doc_id")).distinct(), "region-roots")
     crossing = roots.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     if crossing.limit(1).count():  # groups of different blocks meet in the documents they share
         links = roots.select(F.col("doc_id").alias("id_a"), F.col("root").alias("id_b"))
