@@ -50,13 +50,18 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in kept} | {b: chr(256 + i) for i, b in enumerate(rest)}
 
 
+def tokenizer_file(path: str) -> dict:
+    with open(path, encoding="utf-8") as file:
+        return json.load(file)
+
+
 class PieceSplitter:
     """Splits pieces into the words that BPE works on, in byte letters."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.file = json.load(open(path, encoding="utf-8"))
-        self.special = {t["content"]: t["id"] for t in self.file["added_tokens"]}
+        added = tokenizer_file(path)["added_tokens"]
+        self.special = {t["content"]: t["id"] for t in added}
         self._special = re.compile("|".join(map(re.escape, self.special)) or r"(?!)")
         self._letters = _byte_letters()
 

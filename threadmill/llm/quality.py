@@ -18,6 +18,7 @@ CHUNK = 16  # bytes seen by a filter
 STRIDE = 4
 CHANNELS = 6
 FILTERS = 32
+BLOCK = 1 << 15  # chunks whose responses are held at once
 
 
 @dataclass
@@ -31,8 +32,20 @@ class QualityModel:
     offset: np.ndarray
 
     def scores(self, texts: list[str | None]) -> np.ndarray:
-        """The probability of good quality of each whole text."""
-        pooled = _pool(self, _chunks(texts))[0]
+        """The probability of good quality of each whole text.
+
+        Responses are pooled block by block, so memory does not grow with the texts.
+        """
+        codes, starts = _chunks(texts)
+        count = (len(codes) - CHUNK) // STRIDE
+        pooled = np.zeros((len(texts), FILTERS), np.float32)
+        for first in range(0, count, BLOCK):
+            last = min(count, first + BLOCK)
+            row = np.searchsorted(starts, first, side="right") - 1
+            cuts = np.append(first, starts[row + 1 : np.searchsorted(starts, last)]) - first
+            part = _responses(self, codes[first * STRIDE : last * STRIDE + CHUNK])
+            seen = pooled[row : row + len(cuts)]
+            np.maximum(seen, np.maximum.reduceat(part, cuts, axis=0), out=seen)
         return 1 / (1 + np.exp(-np.clip(pooled @ self.output + self.offset, -30, 30)))
 
 
@@ -58,12 +71,10 @@ def _windows(model: QualityModel, codes: np.ndarray) -> np.ndarray:
     )
 
 
-def _pool(model: QualityModel, chunks: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's strongest response per filter, and all responses."""
-    codes, starts = chunks
+def _responses(model: QualityModel, codes: np.ndarray) -> np.ndarray:
+    """The response of every filter to every chunk."""
     responses = _windows(model, codes) @ model.filters + model.bias
-    np.maximum(responses, 0, out=responses)
-    return np.maximum.reduceat(responses, starts, axis=0), responses
+    return np.maximum(responses, 0, out=responses)
 
 
 def train(sample: list[tuple[str, int]], steps: int = 900, batch: int = 32, rate: float = 0.01) -> QualityModel:
@@ -96,7 +107,8 @@ def train(sample: list[tuple[str, int]], steps: int = 900, batch: int = 32, rate
 def _slopes(model: QualityModel, texts: list[str], truth: np.ndarray) -> list[np.ndarray]:
     """Gradient of the mean log loss; a filter learns from its strongest chunk in each text."""
     codes, starts = _chunks(texts)
-    pooled, responses = _pool(model, (codes, starts))
+    responses = _responses(model, codes)
+    pooled = np.maximum.reduceat(responses, starts, axis=0)
     score = 1 / (1 + np.exp(-np.clip(pooled @ model.output + model.offset, -30, 30)))
     error = (score - truth) / len(texts)
     back = error[:, None] * model.output * (pooled > 0)

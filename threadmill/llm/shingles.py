@@ -14,7 +14,7 @@ SHINGLE_WORDS = 5
 _U64 = np.uint64
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _STEP = _U64(0xD1B54A32D192ED03)
-_MAX_BLOCK = 1 << 22  # bytes hashed at once
+_MAX_BLOCK = 1 << 20  # bytes hashed at once
 
 _BYTE_VALUES = np.random.default_rng(5).integers(1, 2**63, 256, dtype=np.uint64)
 _SEPARATORS = np.zeros(256, bool)
@@ -70,7 +70,7 @@ def _sequence_hashes(words: np.ndarray, width: int) -> np.ndarray:
 def shingle_sets(texts: list[str | None], width: int = SHINGLE_WORDS) -> list[np.ndarray]:
     """The sorted distinct shingle hashes of every text.
 
-    Texts are hashed together in blocks of a few megabytes; a longer text is a
+    Texts are hashed together in blocks of a megabyte; a longer text is a
     block of its own. A null or blank text has an empty set.
     """
     out: list[np.ndarray] = []

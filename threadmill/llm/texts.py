@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from threadmill.session import run_dir
 
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 1 << 20
 
 
 def is_held_out(doc_id: Column | str) -> Column:

@@ -21,7 +21,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.llm.pieces import lowered, piece_splitter, text_pieces
+from threadmill.llm.pieces import lowered, piece_splitter, text_pieces, tokenizer_file
 from threadmill.llm.texts import map_texts
 
 CHUNK_CHARS = 1 << 16
@@ -176,7 +176,7 @@ class TokenCounter:
 
     def __init__(self, path: str):
         self._splitter = piece_splitter(path)
-        model = self._splitter.file["model"]
+        model = tokenizer_file(path)["model"]
         self._transducer = TokenTransducer(BytePairRules(model["vocab"], model["merges"]))
         self._known: dict[str, int] = {}
         self._older: dict[str, int] = {}

@@ -26,7 +26,7 @@ WINDOW = 48  # characters looked at on each side of a hit
 FUZZY_LENGTH = 5  # shorter entries must match exactly
 FUZZY_SHARE = 0.7
 QUOTED_SHARE = 0.15
-STEM_LENGTH = 4
+STEM_LENGTH, STEM_LIMIT = 4, 12
 STEM_FORMS = 5  # different words that must continue a stem
 SURPRISE = 10.0  # log-likelihood ratio an entry needs
 KNOWN_WORDS = 1 << 18  # words a worker remembers before it starts afresh
@@ -176,12 +176,16 @@ def _quoted(text: str, start: int, end: int) -> bool:
     return REPORTING.search(before) is not None
 
 
-def _varied(sample: list[tuple[str, int]]) -> list[tuple[set[str], int]]:
-    """Each text's words, once for all near copies, which share their longest words."""
+def _words(text: str) -> set[str]:
+    return set(WORD.findall(text.lower()))
+
+
+def _varied(sample: list[tuple[str, int]]) -> list[tuple[str, int]]:
+    """The sample with one text for all near copies, which share their longest words."""
     kept = {}
     for text, label in sample:
-        words = set(WORD.findall(text.lower()))
-        kept.setdefault((label, *sorted(words, key=lambda w: (-len(w), w))[:3]), (words, label))
+        longest = sorted(_words(text), key=lambda w: (-len(w), w))[:3]
+        kept.setdefault((label, *longest), (text, label))
     return list(kept.values())
 
 
@@ -191,10 +195,10 @@ def learn_lexicon(sample: list[tuple[str, int]]) -> dict[str, float]:
     forms = defaultdict(set)
     counts: tuple[Counter, Counter] = (Counter(), Counter())
     for label in (1, 0):
-        for words in (w for w, y in texts if y == label):
+        for words in (_words(text) for text, y in texts if y == label):
             entries = set()
             for word in words:
-                for size in range(STEM_LENGTH, len(word)):
+                for size in range(STEM_LENGTH, min(len(word), STEM_LIMIT)):
                     stem = word[:size] + "*"
                     if label or stem in forms:
                         entries.add(stem)
@@ -237,7 +241,7 @@ def train(sample: list[tuple[str, int]]) -> ToxicityModel:
     return model
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, toxic: int = 1500, clean: int = 6000) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, toxic: int = 1500, clean: int = 4000) -> ToxicityModel:
     """Train on at most ``toxic`` and ``clean`` labelled texts from the training folds."""
     return train(labelled_sample(docs, labels, "toxic", {1: toxic, 0: clean}))
 
