@@ -6,10 +6,11 @@ import glob
 import math
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import spark_rows
-from threadmill.operators import versions
+from threadmill.operators import sampling, stats, versions
 from threadmill.plans import collect, inputs, queries
 from threadmill.session import run_dir
 from threadmill.sources import exported, sinks
@@ -92,3 +93,24 @@ def test_approximate_pairs_on_the_tables(spark, compare_dir):
     assert all(approx[k] == exact[k] for k in approx)
     assert len(approx) >= 0.99 * len(exact)
     assert {k for k, v in exact.items() if v == 0.0} <= set(approx)
+
+
+def test_matrix_takes_any_community_name(spark, tmp_path):
+    names = ["others", "month", "a.b", "Name", "NAME"]
+    counts = spark.createDataFrame([("2018-01-01", n, i + 1) for i, n in enumerate(names)], "m string, subreddit string, count long")
+    counts = counts.select(F.to_timestamp("m").alias("month"), "subreddit", "count")
+    wide, found = stats.monthly_matrix_wide(counts, counts)
+    assert sorted(found) == sorted(names)
+    sinks.write_matrix_csv(stats.matrix_lines(wide, found), str(tmp_path / "matrix"))
+    lines = [r["value"].split(",") for r in spark.read.text(str(tmp_path / "matrix")).collect()]
+    assert lines[0] == ["month", *found, "others"]
+    assert lines[1] == ["2018-01-01", *[str(names.index(n) + 1) for n in found], "0"]
+    long = {r["subreddit"]: r["count"] for r in stats.monthly_matrix_long(wide, found).collect()}
+    assert long == {n: i + 1 for i, n in enumerate(names)} | {None: 0}
+
+
+@pytest.mark.parametrize("times", [[5], [1, 1, 1, 1], [9, 3, 3, 7, 90_000, 90_000, 200_000], []])
+def test_temporal_cuts_are_exact(spark, times):
+    df = spark.createDataFrame([(t,) for t in times], "s long").select(F.timestamp_seconds("s").alias("created"))
+    expected = [sorted(times)[-(-len(times) * k // 10) - 1] * 1_000_000 if times else None for k in (7, 8)]
+    assert sampling.temporal_cutoffs(df) == expected

@@ -75,6 +75,9 @@ def test_fixture_row_normalises(spark):
         (line(author=None), "missing"),
         (line(id="a!b"), "bad_value"),
         (line(id="abcdefghijklm"), "bad_value"),
+        (line(id="abc\n"), "bad_value"),
+        (line(created_utc="1514764800\n"), "bad_value"),
+        (line(score="7\n"), "bad_value"),
         (line(created_utc="2018-01-01"), "bad_value"),
         (line(gilded="1"), "bad_value"),
         (line(score="x"), "bad_value"),
@@ -140,3 +143,8 @@ def test_accepted_plus_rejected_is_every_line(spark, compare_dir):
     rejected = dumps.reject_malformed_comments(dump).select("dump_file", "line_no")
     assert accepted.count() + rejected.count() == dump.count()
     assert accepted.intersect(rejected).count() == 0
+
+
+def test_repeated_key_keeps_the_last_value(spark):
+    (row,) = parse(spark, [line()[:-1] + ', "author": "user2", "edited": 1, "edited": 2}'])
+    assert row["reason"] is None and row["author"] == "user2"

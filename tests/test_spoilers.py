@@ -7,21 +7,22 @@ from pyspark.sql import functions as F
 
 from threadmill.functions import markup, spoilers
 
+# One case for each way to write a span, then adjacent, unclosed and broken ones.
 SPAN_CASES = [
-    ("a (b)[c] d>!the lamp is fake!<", [("the lamp is fake", None)]),
-    ("x<y >!one!< and >!two words!<", [("one", None), ("two words", None)]),
-    ("see [the twin lives](/spoiler) ['k'](v)", [("the twin lives", None)]),
-    ("[one](#spoiler)a(b)#\n    c [two](#spoiler)", [("one", None), ("two", None)]),
-    ("so [Book 2](#s ends) ok /s.", [("ends", "Book 2")]),
-    ('[A](/spoiler "x y") and [B](/s z w) /s.', [("x y", "A"), ("z w", "B")]),
+    (">!hidden!<", [("hidden", None)]),
+    ("[hidden](/spoiler)", [("hidden", None)]),
+    ("[hidden](#spoiler)", [("hidden", None)]),
+    ('[Topic](/s "hidden")', [("hidden", "Topic")]),
+    ("[Topic](#s hidden)", [("hidden", "Topic")]),
+    ("[Topic](/spoiler hidden words)", [("hidden words", "Topic")]),
+    (">!first!<>!second!<", [("first", None), ("second", None)]),
+    ("[x](/spoiler)\n\n>!y!<", [("x", None), ("y", None)]),
     ("", []),
-    ("[site](/search) fine /s", []),
-    (">!never closed", []),
-    ("[only](/s)", []),
-    (">!a\nb!<", []),
-    ("`>!code!<`", [("code", None)]),
-    ('[T](/s "a (b) c")', [("a (b) c", "T")]),
-    ("[X](/S y)", []),
+    ("[page](/search)", []),
+    (">!open", []),
+    ("[bare](/s)", []),
+    (">!two\nlines!<", []),
+    ("[Topic](/S hidden)", []),
 ]
 
 
@@ -91,3 +92,26 @@ def test_plain_conversion_keeps_every_hidden_word(spark, compare_dir):
         words = set(re.findall(r"\w+", r["out"]))
         for span in r["s"]:
             assert set(re.findall(r"\w+", span["text"])) <= words, (span["text"], r["out"])
+
+
+@pytest.mark.parametrize(
+    "text, expected",
+    [
+        ("[*Book*](#s ends)", "ends"),
+        ("[site](http://a.b/_c_/d)", "site"),
+        ("a <b>bold</b> & c", "a bold & c"),
+        (">![name](http://host/killer)!<", "[name](http://host/killer)"),
+        ("`*x*` and *y*", "*x* and y"),
+    ],
+)
+def test_plain_text_is_clean(spark, text, expected):
+    assert convert(spark, text, "plain", "document") == expected
+
+
+@pytest.mark.parametrize("text", ["- a\n" * 5000, "a" + "\n" * 20000 + "b", "*" * 10000, "[" * 10000])
+def test_long_repetitions_convert(spark, text):
+    assert convert(spark, text, "plain", "token") is not None
+
+
+def test_list_lines_share_one_list(spark):
+    assert convert(spark, "- a\n- b\n\nc", "html", "document") == "<ul><li>a</li>\n<li>b</li></ul>\n<p>c</p>"

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # 1 to 12 ASCII letters or digits; 36**12 - 1 still fits in a signed 64-bit long.
-ID_TOKEN_PATTERN = r"^[0-9A-Za-z]{1,12}$"
+ID_TOKEN_PATTERN = r"^[0-9A-Za-z]{1,12}\z"
 
 
 def after_last_underscore(s: Column) -> Column:

@@ -22,13 +22,20 @@ from pyspark.sql import functions as F
 
 from threadmill.functions.spoilers import SPAN_PATTERN
 
-# Placeholders: span open, end of topic, span close. Removed from the source first.
-_OPEN, _TOPIC_END, _CLOSE = "\u0001", "\u0002", "\u0003"
-_PRIVATE = "[\u0001\u0002\u0003]"
+# Placeholders, removed from the source first: span open and close, link open and
+# close, code open, and the end of a topic, a link target or code. Text between
+# an opening placeholder and _END is literal.
+_OPEN, _END, _CLOSE, _LINK, _LINK_CLOSE, _CODE = "\u0001", "\u0002", "\u0003", "\u0004", "\u0005", "\u0006"
+# What stands for inline marks inside literal text until the inline rules are done.
+_SHIELDED = {"*": "\u000e", "_": "\u000f", "~": "\u0010", "`": "\u0011", "^": "\u0012", "[": "\u0013"}
+_PRIVATE = "[\u0001-\u0006\u000e-\u0013]"
 
 TEXT_MODES = ("plain", "html")
 CLASSIFY_MODES = ("document", "token")
 
+# HTML elements that people type into comments; plain text drops their tags.
+_TYPED_TAGS = "a b big blockquote br center code del div em font h1 h2 h3 hr i img li ol p pre s small span strike strong sub sup table td tr u ul".split()
+
 _NAME = re.compile(r"^[A-Za-z][A-Za-z0-9]*$")
 
 
@@ -43,9 +50,16 @@ def escape_html(s: Column) -> Column:
     return _sub(s, '"', "&quot;")
 
 
+def _shield_literals(s: Column) -> Column:
+    """Hide inline marks in topics, link targets and code from the inline rules."""
+    for mark, shield in _SHIELDED.items():
+        s = _sub(s, rf"{re.escape(mark)}(?=[^\u0001-\u0006\n]*+{_END})", shield)
+    return s
+
+
 def unescape_html(s: Column) -> Column:
-    """Decode the renderer's entities, except a ``<`` that would start a tag."""
-    s = _sub(s, "&lt;(?![A-Za-z/!?])", "<")
+    """Decode the renderer's entities."""
+    s = _sub(s, "&lt;", "<")
     s = _sub(s, "&gt;", ">")
     s = _sub(s, "&quot;", '"')
     return _sub(s, "&amp;", "&")
@@ -60,34 +74,42 @@ def render_markup(text: Column) -> Column:
     """
     s = _sub(text, _PRIVATE, "")
     s = _sub(s, "\r\n?", "\n")
-    s = _sub(s, SPAN_PATTERN, f"{_OPEN}$3{_TOPIC_END}$1$2$4$5{_CLOSE}")
+    s = _sub(s, SPAN_PATTERN, f"{_OPEN}$3{_END}$1$2$4$5{_CLOSE}")
     s = escape_html(s)
     # Block elements, one line at a time.
     for level in range(6, 0, -1):
         s = _sub(s, rf"(?m)^#{{{level}}}[ \t]+(.+?)[ \t#]*$", rf"<h{level}>$1</h{level}>")
     s = _sub(s, r"(?m)^&gt;[ \t]?(.*)$", "<blockquote>$1</blockquote>")
     s = _sub(s, r"(?m)^[ \t]*(?:[*+-]|\d{1,9}[.)])[ \t]+(.+)$", "<li>$1</li>")
-    s = _sub(s, r"(?m)(?:^<li>.*</li>$\n?)+", "<ul>$0</ul>")
-    # Inline elements.
-    s = _sub(s, r"`([^`\n]+)`", "<code>$1</code>")
+    s = _sub(s, r"(?m)(?<!</li>\n)^<li>", "<ul><li>")
+    s = _sub(s, r"(?m)</li>$(?!\n<li>)", "</li></ul>")
+    # Code and links; a link inside a hidden text stays as written, so that no hidden word is lost.
+    s = _shield_literals(_sub(s, r"`([^`\n\u0001-\u0003]+)`", f"{_CODE}$1{_END}"))
+    link = rf"\[([^\[\]\n]*)\]\(([^()\s\u0001-\u0006]+)\)(?![^{_OPEN}{_CLOSE}]*+{_CLOSE})"
+    s = _shield_literals(_sub(s, link, f"{_LINK}$2{_END}$1{_LINK_CLOSE}"))
+    # Other inline elements.
     s = _sub(s, r"\*\*(?=\S)([^\n]+?)\*\*", "<strong>$1</strong>")
     s = _sub(s, r"(?<![A-Za-z0-9_])__(?=\S)([^\n]+?)__(?![A-Za-z0-9_])", "<strong>$1</strong>")
     s = _sub(s, r"\*(?=[^\s*])([^*\n]+?)\*", "<em>$1</em>")
     s = _sub(s, r"(?<![A-Za-z0-9_])_(?=[^\s_])([^_\n]+?)_(?![A-Za-z0-9_])", "<em>$1</em>")
     s = _sub(s, r"~~(?=\S)([^\n]+?)~~", "<del>$1</del>")
-    s = _sub(s, r"\[([^\[\]\n]*)\]\(([^()\s]+)\)", '<a href="$2">$1</a>')
     s = _sub(s, r"\^\(([^()\n]*)\)", "<sup>$1</sup>")
     s = _sub(s, r"\^([^\s^<]+)", "<sup>$1</sup>")
     # Paragraphs: blank lines separate them; block elements are not wrapped.
     s = F.trim(s)
-    s = _sub(s, r"\n[ \t]*(?:\n[ \t]*)+", "</p>\n<p>")
+    s = _sub(s, r"\n[ \t]*\n[ \t\n]*", "</p>\n<p>")
     s = F.concat(F.lit("<p>"), s, F.lit("</p>"))
     s = _sub(s, r"<p>(<(?:h[1-6]|blockquote|ul)>)", "$1")
     s = _sub(s, r"(</(?:h[1-6]|blockquote|ul)>)</p>", "$1")
     s = _sub(s, r"<p></p>", "")
-    # Spoiler placeholders to spans.
-    s = _sub(s, f"{_OPEN}{_TOPIC_END}", '<span class="spoiler">')
-    s = _sub(s, f"{_OPEN}([^{_TOPIC_END}]*){_TOPIC_END}", '<span class="spoiler" topic="$1">')
+    # Placeholders to elements.
+    s = _sub(s, f"{_CODE}([^{_END}]*){_END}", "<code>$1</code>")
+    s = _sub(s, f"{_LINK}([^{_END}]*){_END}", '<a href="$1">')
+    s = _sub(s, _LINK_CLOSE, "</a>")
+    s = _sub(s, f"{_OPEN}{_END}", '<span class="spoiler">')
+    s = _sub(s, f"{_OPEN}([^{_END}]*){_END}", '<span class="spoiler" topic="$1">')
+    for mark, shield in _SHIELDED.items():
+        s = F.replace(s, F.lit(shield), F.lit(mark))
     return _sub(s, _CLOSE, "</span>")
 
 
@@ -147,7 +169,6 @@ def convert_text(text: Column, text_mode: str = "plain", classify: str = "docume
     text_mode         classify    result
     ================  ==========  =====================================
     plain             document    plain text, no tags, entities decoded
-                                  (``&lt;`` stays before a letter)
     plain             token       plain text with ``<spoiler>`` tags
     html              document    HTML without spoiler tags
     html              token       HTML with ``<spoiler>`` tags
@@ -162,6 +183,11 @@ def convert_text(text: Column, text_mode: str = "plain", classify: str = "docume
     return convert_rendered(render_markup(text), text_mode, classify)
 
 
+def _plain(s: Column) -> Column:
+    """Decoded text without the tags that the source itself spelled out."""
+    return strip_tags(unescape_html(s), drop=_TYPED_TAGS, remove_others=False)
+
+
 def convert_rendered(html: Column, text_mode: str = "plain", classify: str = "document") -> Column:
     """:func:`convert_text` from already rendered HTML, so several modes can
     share one rendering."""
@@ -170,10 +196,10 @@ def convert_rendered(html: Column, text_mode: str = "plain", classify: str = "do
     if classify not in CLASSIFY_MODES:
         raise ValueError(f"classify must be one of {CLASSIFY_MODES}, got {classify!r}")
     if text_mode == "plain" and classify == "document":
-        return unescape_html(strip_tags(html))
+        return _plain(strip_tags(html))
     tagged = retag_spoilers(html)
     if text_mode == "plain":
-        return strip_tags(tagged, keep=["spoiler"])
+        return _plain(strip_tags(tagged, keep=["spoiler"]))
     if classify == "document":
         return strip_tags(tagged, drop=["spoiler"], remove_others=False)
     return tagged

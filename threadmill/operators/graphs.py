@@ -8,17 +8,11 @@ lets a lost executor's work be recomputed from the last round only.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.session import shared_dir
 
-MAX_ROUNDS = 64
-# Label propagation stops on convergence; this only guards against a bug.
-MAX_LABEL_ROUNDS = 1000
-
 
 def _checkpoint(df: DataFrame) -> DataFrame:
     shared_dir(df.sparkSession)
@@ -39,7 +33,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     both = _checkpoint(both.distinct())
     labels = both.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("label"))
     labels = _checkpoint(labels.select(F.col("src").alias("id"), "label"))
-    for _ in range(MAX_LABEL_ROUNDS):
+    while True:
         neighbour = both.join(labels.withColumnRenamed("id", "dst"), "dst").select(
             F.col("src").alias("id"), "label"
         )
@@ -72,23 +66,23 @@ def reply_depth(nodes: DataFrame) -> DataFrame:
     resolved) or doubles its pointer.
     """
     nodes = nodes.select("id", "parent_id", "post_id")
+    # Top-level nodes, which share the null parent, need no join.
     ids = nodes.select(F.col("id").alias("parent_id"), F.lit(True).alias("_known"))
-    start = nodes.join(ids, "parent_id", "left").select(
+    replies = nodes.where(F.col("parent_id").isNotNull()).join(ids, "parent_id", "left")
+    tops = nodes.where(F.col("parent_id").isNull()).withColumn("_known", F.lit(None).cast("boolean"))
+    start = replies.unionByName(tops).select(
         "id",
         "post_id",
-        F.when(F.col("parent_id").isNull(), F.lit(0)).alias("depth"),
+        F.when(F.col("parent_id").isNull(), F.lit(0).cast("bigint")).alias("depth"),
         F.when(F.col("parent_id").isNull() | F.col("_known").isNull(), F.col("id")).alias("root_id"),
         (F.col("parent_id").isNotNull() & F.col("_known").isNull()).alias("broken"),
         (F.col("parent_id").isNull() | F.col("_known").isNull()).alias("done"),
         F.when(F.col("_known").isNotNull(), F.col("parent_id")).alias("anc"),
-        F.when(F.col("_known").isNotNull(), F.lit(1)).alias("dist"),
+        F.when(F.col("_known").isNotNull(), F.lit(1).cast("bigint")).alias("dist"),
     )
     state = _checkpoint(start)
-    total = state.count()
-    rounds = min(MAX_ROUNDS, int(math.log2(max(total, 2))) + 2)
-    for _ in range(rounds):
-        if state.where(~F.col("done")).limit(1).count() == 0:
-            break
+    left = state.where(~F.col("done")).count()
+    while left:
         up = state.select(
             F.col("id").alias("anc"),
             F.col("depth").alias("u_depth"),
@@ -111,6 +105,9 @@ def reply_depth(nodes: DataFrame) -> DataFrame:
             F.when(~resolved, F.col("dist") + F.col("u_dist")).alias("dist"),
         )
         state = _checkpoint(state.where(F.col("done")).unionByName(advanced))
+        before, left = left, state.where(~F.col("done")).count()
+        if left == before:  # every round resolves the nodes nearest to a root, so only cycles are left
+            break
     # Whatever is still unresolved sits on a cycle or below one.
     return state.select(
         "id",

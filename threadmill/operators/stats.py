@@ -14,9 +14,6 @@ from threadmill.functions.times import month_start
 from threadmill.operators.ranking import top_n_per_group, with_position
 
 TOP_N = 5
-# Spark's own limit on pivot columns; leaders come from the top N of each month,
-# so there are at most N per calendar month.
-MAX_LEADERS = 10_000
 
 
 def monthly_counts(df: DataFrame) -> DataFrame:
@@ -67,10 +64,8 @@ def community_ranking(counts: DataFrame) -> DataFrame:
 
 
 def _leader_names(leaders: DataFrame) -> list[str]:
-    rows = leaders.select("subreddit").limit(MAX_LEADERS + 1).collect()
-    if len(rows) > MAX_LEADERS:
-        raise ValueError(f"more than {MAX_LEADERS} leading communities; lower n")
-    return sorted(r["subreddit"] for r in rows)
+    """The leaders' names, of which there are at most ``n`` for each calendar month."""
+    return sorted(r["subreddit"] for r in leaders.select("subreddit").collect())
 
 
 def monthly_matrix_wide(counts: DataFrame, leaders: DataFrame) -> tuple[DataFrame, list[str]]:
@@ -107,6 +102,14 @@ def monthly_matrix_long(wide: DataFrame, names: list[str]) -> DataFrame:
     return wide.select("month", F.inline(F.array(*entries)))
 
 
-def matrix_header(wide: DataFrame, names: list[str]) -> DataFrame:
-    """The wide matrix with its real column names: month, the leaders, others."""
-    return wide.select("month", *[F.col(f"c{i}").alias(n) for i, n in enumerate(names)], "others")
+def matrix_lines(wide: DataFrame, names: list[str]) -> DataFrame:
+    """The wide matrix as text columns, ordered by ``line``, with the header as line 0.
+
+    The columns keep their plain names ``c0, c1, ...``, so a community may have
+    any name, ``month`` or ``others`` too.
+    """
+    columns = [f"c{i}" for i in range(len(names))]
+    months = F.date_format("month", "yyyy-MM-dd").alias("month")
+    rows = wide.select(months.alias("line"), months, *[F.col(c).cast("string") for c in [*columns, "others"]])
+    header = wide.sparkSession.createDataFrame([("", "month", *names, "others")], rows.schema)
+    return header.unionByName(rows)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from threadmill import schemas
 from threadmill.operators import dedup, filters, sampling, stats
 from threadmill.sources import dumps, sinks
-from threadmill.sources.allowlist import inline_names, read_allowlist
+from threadmill.sources.allowlist import require_names, read_allowlist
 from threadmill.sources.exported import reload_exported_comments
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
@@ -81,13 +81,13 @@ def statistics_job(spark: SparkSession, comment_dump: DataFrame, out_dir: str, t
     counts = stats.monthly_community_counts(filters.spoiler_comments(d))
     counts = materialize(counts, f"{out_dir}/monthly_community_counts")
     wide, names = stats.monthly_matrix_wide(counts, stats.leader_communities(counts, top_n))
-    sinks.write_matrix_csv(stats.matrix_header(wide, names), f"{out_dir}/monthly_matrix")
+    sinks.write_matrix_csv(stats.matrix_lines(wide, names), f"{out_dir}/monthly_matrix")
     return totals.select("month", "comments", "spoiler_comments")
 
 
 def _checked_allowlist(allowlist_file: DataFrame) -> DataFrame:
     names = read_allowlist(allowlist_file)
-    inline_names(names)  # raises before any output when the list is empty
+    require_names(names)  # raises before any output when the list is empty
     return names
 
 

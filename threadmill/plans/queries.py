@@ -297,7 +297,7 @@ def monthly_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = collect.materialize(monthly_community_counts(spark, data_dir), f"{out}/counts")
     wide, names = stats.monthly_matrix_wide(counts, stats.leader_communities(counts))
     wide = collect.materialize(wide, f"{out}/wide")
-    sinks.write_matrix_csv(stats.matrix_header(wide, names), f"{out}/csv")
+    sinks.write_matrix_csv(stats.matrix_lines(wide, names), f"{out}/csv")
     return stats.monthly_matrix_long(wide, names)
 
 

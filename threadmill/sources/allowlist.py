@@ -5,11 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Above this many names the filter is a shuffle semi join instead of an
-# in-list; below it the list is small enough to ship inside the plan, where it
-# becomes an ``INSET`` predicate that Parquet scans can use.
-MAX_INLINE_NAMES = 10_000
-
 _EDGE_SPACE = r"^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$"
 
 
@@ -26,18 +21,10 @@ def read_allowlist(allowlist_file: DataFrame) -> DataFrame:
     return allowlist_file.select(name.alias("name")).where(F.col("name") != "").distinct()
 
 
-def inline_names(names: DataFrame) -> list[str] | None:
-    """The names as a sorted list when there are at most ``MAX_INLINE_NAMES``.
-
-    Returns None for a longer list. Raises :class:`EmptyAllowlist` when there
-    is no name at all.
-    """
-    rows = names.select("name").limit(MAX_INLINE_NAMES + 1).collect()
-    if not rows:
+def require_names(names: DataFrame) -> None:
+    """Raise :class:`EmptyAllowlist` when there is no name at all."""
+    if not names.limit(1).count():
         raise EmptyAllowlist("the allow-list is empty")
-    if len(rows) > MAX_INLINE_NAMES:
-        return None
-    return sorted(r["name"] for r in rows)
 
 
 def filter_allowlist(df: DataFrame, names: DataFrame, column: str = "subreddit") -> DataFrame:
@@ -46,7 +33,5 @@ def filter_allowlist(df: DataFrame, names: DataFrame, column: str = "subreddit")
     An empty allow-list raises :class:`EmptyAllowlist` instead of returning
     nothing.
     """
-    listed = inline_names(names)
-    if listed is not None:
-        return df.where(F.col(column).isin(listed))
+    require_names(names)
     return df.join(names.withColumnRenamed("name", column), column, "left_semi")

@@ -89,7 +89,7 @@ def epoch_seconds(v: Column, k: Column) -> Checked:
     s = J.as_string(v)
     seconds = (
         F.when(k.isin(J.INTEGER, J.NUMBER), J.truncated(v, "bigint"))
-        .when((k == J.STRING) & s.rlike(r"^[0-9]+$"), s.try_cast("bigint"))
+        .when((k == J.STRING) & s.rlike(r"^[0-9]+\z"), s.try_cast("bigint"))
     )
     return Checked(epoch_to_timestamp(seconds), _absent(k), _false())
 
@@ -115,7 +115,7 @@ def count_or_zero(spark_type: str):
             .when(k == J.BOOLEAN, F.when(~J.as_boolean(v), zero))
             .when(k.isin(J.INTEGER, J.NUMBER), J.truncated(v, spark_type))
             .when((k == J.STRING) & (s == ""), zero)
-            .when((k == J.STRING) & s.rlike(r"^[+-]?[0-9]+$"), s.try_cast(spark_type))
+            .when((k == J.STRING) & s.rlike(r"^[+-]?[0-9]+\z"), s.try_cast(spark_type))
         )
         return Checked(value, _false(), _false())
 
@@ -222,6 +222,11 @@ def _x(key: str) -> Column:
     return F.col(f"_x_{key}")
 
 
+def _accept_repeated_keys(dump: DataFrame) -> None:
+    """Let the session's JSON parser take objects that repeat a key; the last value counts."""
+    dump.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_comment_dump(dump: DataFrame) -> DataFrame:
     """Every comment dump line with ``reason`` (NULL when accepted) and the typed columns.
 
@@ -229,6 +234,7 @@ def parse_comment_dump(dump: DataFrame) -> DataFrame:
     ``text`` is ``body`` without U+0000; ``contains_spoiler`` follows
     :func:`threadmill.functions.spoilers.has_spoiler`.
     """
+    _accept_repeated_keys(dump)
     staged = _check_fields(dump, COMMENT_FIELDS)
     top_level = J.as_string(F.col("_v_parent_id")) == J.as_string(F.col("_v_link_id"))
     typed = staged.select(
@@ -258,6 +264,7 @@ def parse_comment_dump(dump: DataFrame) -> DataFrame:
 
 def parse_post_dump(dump: DataFrame) -> DataFrame:
     """Every post dump line with ``reason`` (NULL when accepted) and the typed columns."""
+    _accept_repeated_keys(dump)
     staged = _check_fields(dump, POST_FIELDS)
     typed = staged.select(
         "dump_file",

@@ -57,15 +57,13 @@ def write_csv(df: DataFrame, path: str, header: bool = False) -> None:
     _text_times(df).write.mode("errorifexists").option("header", header).csv(path)
 
 
-def write_matrix_csv(wide: DataFrame, path: str) -> None:
-    """The month-by-community matrix with its header row, one line per month.
+def write_matrix_csv(lines: DataFrame, path: str) -> None:
+    """The month-by-community matrix: a header line, then one line per month.
 
     The matrix has one row per month, a few hundred at most, so it is written
     as a single ordered file.
     """
-    _text_times(wide.orderBy("month")).coalesce(1).write.mode("errorifexists").option(
-        "header", True
-    ).csv(path)
+    lines.coalesce(1).sortWithinPartitions("line").drop("line").write.mode("errorifexists").csv(path)
 
 
 def write_splits(dataset: DataFrame, path: str, column: str = "split") -> None:
