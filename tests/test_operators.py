@@ -146,16 +146,25 @@ def test_near_duplicate_pairs_against_brute_force(spark):
     df = spark.createDataFrame(list(texts.items()), "id long, text string")
     for d in (0.1, 0.5, 0.9):
         want = _jaccard_pairs(texts, d)
-        for method in ("prefix", "overlap"):
-            got = {(r["id_a"], r["id_b"]): r["distance"] for r in neardup.near_duplicate_pairs(df, d, method).collect()}
-            assert set(got) == set(want), (d, method)
-            assert all(abs(got[k] - want[k]) < 1e-12 for k in got)
+        got = {(r["id_a"], r["id_b"]): r["distance"] for r in neardup.near_duplicate_pairs(df, d).collect()}
+        assert set(got) == set(want), d
+        assert all(abs(got[k] - want[k]) < 1e-12 for k in got)
     got = {(r["id_a"], r["id_b"]) for r in neardup.near_duplicate_pairs(df, 0.1).collect()}
     assert (200, 201) in got and (203, 204) not in got
     approx = {(r["id_a"], r["id_b"]) for r in neardup.near_duplicate_pairs_approx(df, 0.1).collect()}
     assert approx <= got and len(approx) >= 0.99 * len(got)
 
 
+def test_links_connect_what_pairs_connect(spark):
+    """Id 6 has two texts that match, but an id never pairs with itself."""
+    rows = [(1, "a b c"), (2, "c b a"), (3, "a b c d"), (4, "x"), (5, "y z"), (6, "k l m"), (6, "k l m n"), (7, "p q"), (7, "q p r"), (8, "r q p")]
+    df = spark.createDataFrame(rows, "id long, text string")
+    pairs, links = neardup.near_duplicate_pairs(df, 0.5), neardup.near_duplicate_links(df, 0.5)
+    groups = [{tuple(r) for r in graphs.connected_components(edges).collect()} for edges in (pairs, links)]
+    assert groups[0] == groups[1] == {(1, 1, 3), (2, 1, 3), (3, 1, 3), (7, 7, 2), (8, 7, 2)}
+    assert links.count() <= pairs.count()
+
+
 def test_near_dedup_partitions_rows(spark):
     df = comments(spark, [{"text": "x y z"}, {"text": "X  y z"}, {"text": "  "}, {"text": "other words"}])
     ids = neardup.near_duplicate_ids(neardup.near_duplicate_pairs(df.select("id", "text")))

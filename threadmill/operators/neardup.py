@@ -6,15 +6,12 @@ Two rows are near duplicates when the Jaccard distance of their sets,
 
 The joins work on distinct sets: rows with identical sets collapse into one set
 (their pairs are at distance 0), so repeated short replies cost one set, not
-one row each. Candidate set pairs come from one of three plans:
+one row each. Candidate set pairs come from one of two plans:
 
 * **prefix filtering** (exact, the default): with tokens ordered rarest
   first, two sets above the threshold must share a token among the first
   ``|A| - floor(t |A|)`` of each, so only those prefix tokens are joined and a
   set's most common words stay out of the join;
-* **overlap counting** (exact, on request): every shared token is counted per
-  set pair; the work grows with the square of each token's document
-  frequency, so it suits small inputs only;
 * **banded min-hash** (approximate, no false pairs): 16 bands of 8 min-hashes;
   sets agreeing on a whole band are candidates.
 
@@ -161,13 +158,19 @@ def _verify(candidates: DataFrame, sets: DataFrame, d: Fraction) -> DataFrame:
     )
 
 
-def _exploded(sets: DataFrame) -> DataFrame:
-    return sets.select("set_id", "size", F.explode("tokens").alias("token"))
+def _exploded(sets: DataFrame, d: Fraction) -> DataFrame:
+    """The tokens of sets long enough to match another set.
+
+    The nearest set to one of n tokens is that set with one more token, at
+    distance 1 / (n + 1).
+    """
+    long_enough = sets.where((F.col("size") + 1) * d.numerator > d.denominator)
+    return long_enough.select("set_id", "size", F.explode("tokens").alias("token"))
 
 
 def _prefix_candidates(sets: DataFrame, d: Fraction) -> DataFrame:
     t = 1 - d
-    exploded = _exploded(sets)
+    exploded = _exploded(sets, d)
     frequency = exploded.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
     ordered = exploded.join(frequency, "token")
     rank = F.row_number().over(Window.partitionBy("set_id").orderBy(F.col("df"), F.col("token")))
@@ -180,20 +183,8 @@ def _prefix_candidates(sets: DataFrame, d: Fraction) -> DataFrame:
     return pairs.select("set_a", "set_b").distinct()
 
 
-def _overlap_pairs(sets: DataFrame, d: Fraction) -> DataFrame:
-    exploded = _exploded(sets)
-    a = exploded.select(F.col("set_id").alias("set_a"), F.col("size").alias("sa"), "token")
-    b = exploded.select(F.col("set_id").alias("set_b"), F.col("size").alias("sb"), "token")
-    shared = a.join(b, "token").where((F.col("set_a") < F.col("set_b")) & _length_ok(F.col("sa"), F.col("sb"), d))
-    counted = shared.groupBy("set_a", "set_b", "sa", "sb").agg(F.count(F.lit(1)).alias("inter"))
-    union = F.col("sa") + F.col("sb") - F.col("inter")
-    return counted.where(_below(F.col("inter"), union, d)).select(
-        "set_a", "set_b", _distance(F.col("inter"), union).alias("distance")
-    )
-
-
-def _lsh_candidates(sets: DataFrame, bands: int, rows: int, seed: int) -> DataFrame:
-    exploded = sets.select("set_id", F.explode("tokens").alias("token"))
+def _lsh_candidates(sets: DataFrame, d: Fraction, bands: int, rows: int, seed: int) -> DataFrame:
+    exploded = _exploded(sets, d)
     k = bands * rows
     mins = exploded.groupBy("set_id").agg(*[F.min(_hash(seed, i, F.col("token"))).alias(f"m{i}") for i in range(k)])
     band_keys = F.array(
@@ -226,24 +217,34 @@ def _expand(set_pairs: DataFrame, members: DataFrame) -> DataFrame:
     return across.unionByName(inside).groupBy("id_a", "id_b").agg(F.min("distance").alias("distance"))
 
 
-def near_duplicate_pairs(
-    rows: DataFrame, max_distance: float = DEFAULT_MAX_DISTANCE, method: str = "prefix"
-) -> DataFrame:
+def near_duplicate_pairs(rows: DataFrame, max_distance: float = DEFAULT_MAX_DISTANCE) -> DataFrame:
     """All id pairs (a < b) of rows whose token-set distance is below ``max_distance``.
 
     ``rows`` needs ``id`` and ``text``. Equal ids never pair; rows without
-    tokens never pair. ``method`` is ``"prefix"`` (the default) or
-    ``"overlap"``; both are exact.
+    tokens never pair.
     """
     d = _threshold(max_distance)
     sets, members = token_sets(rows)
-    if method == "prefix":
-        set_pairs = _verify(_prefix_candidates(sets, d), sets, d)
-    elif method == "overlap":
-        set_pairs = _overlap_pairs(sets, d)
-    else:
-        raise ValueError(f"unknown method {method!r}")
-    return _expand(set_pairs, members)
+    return _expand(_verify(_prefix_candidates(sets, d), sets, d), members)
+
+
+def near_duplicate_links(rows: DataFrame, max_distance: float = DEFAULT_MAX_DISTANCE) -> DataFrame:
+    """A few of the :func:`near_duplicate_pairs`, enough to connect all ids that they connect.
+
+    Each set's ids are linked to its smallest id, and matching sets are linked
+    through their smallest ids. A thousand copies of a text then cost a thousand
+    rows, not half a million pairs.
+    """
+    d = _threshold(max_distance)
+    sets, members = token_sets(rows)
+    set_pairs = _verify(_prefix_candidates(sets, d), sets, d)
+    first = members.groupBy("set_id").agg(F.min("id").alias("first"))
+    inside = first.join(members, "set_id").select("first", F.col("id").alias("other"))
+    across = set_pairs.join(first.withColumnRenamed("set_id", "set_a"), "set_a").join(
+        first.select(F.col("set_id").alias("set_b"), F.col("first").alias("other")), "set_b"
+    )
+    links = inside.unionByName(across.select("first", "other")).where(F.col("first") != F.col("other"))
+    return links.select(F.least("first", "other").alias("id_a"), F.greatest("first", "other").alias("id_b")).distinct()
 
 
 def near_duplicate_pairs_approx(
@@ -261,11 +262,12 @@ def near_duplicate_pairs_approx(
     """
     d = _threshold(max_distance)
     sets, members = token_sets(rows)
-    set_pairs = _verify(_lsh_candidates(sets, bands, rows_per_band, seed), sets, d)
+    set_pairs = _verify(_lsh_candidates(sets, d, bands, rows_per_band, seed), sets, d)
     return _expand(set_pairs, members)
 
 
 def near_duplicate_ids(pairs: DataFrame) -> DataFrame:
+    """The ids in ``pairs``, or equally in the links that stand for them."""
     return pairs.select(F.explode(F.array("id_a", "id_b")).alias("id")).distinct()
 
 

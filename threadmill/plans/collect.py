@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from threadmill import schemas
 from threadmill.operators import dedup, filters, sampling, stats
 from threadmill.sources import dumps, sinks
+from threadmill.sources.dump_files import read_dump_files
 from threadmill.sources.allowlist import require_names, read_allowlist
 from threadmill.sources.exported import reload_exported_comments
 
@@ -56,6 +57,36 @@ def read_ingested(spark: SparkSession, path: str, columns: list[str]) -> DataFra
     return spark.read.parquet(path).where(F.col("status") == "accepted").select(*columns)
 
 
+def import_job(spark: SparkSession, comments_dir: str, posts_dir: str, out_dir: str) -> DataFrame:
+    """Import folders of JSON-lines dump files into the typed tables and their quarantines.
+
+    Returns what comments and posts have in common, one row per accepted line:
+    ``kind, dump_file, line_no, id, author, created, score, subreddit, text``.
+    """
+    comments, _ = ingest_comments(read_dump_files(spark, comments_dir), out_dir)
+    posts, _ = ingest_posts(read_dump_files(spark, posts_dir), out_dir)
+
+    def common(rows: DataFrame, kind: str, text: str) -> DataFrame:
+        return rows.select(
+            F.lit(kind).alias("kind"), "dump_file", "line_no", "id", "author", "created",
+            F.col("score").cast("bigint").alias("score"), "subreddit", F.col(text).alias("text"),
+        )
+
+    return common(comments, "comments", "text").unionByName(common(posts, "posts", "selftext"))
+
+
+def _without_repeats(comments: DataFrame, out_dir: str) -> DataFrame:
+    """Write the ids of repeated texts once, and use what was written to drop them."""
+    sinks.write_json(dedup.exact_duplicate_ids(comments), f"{out_dir}/duplicate_ids")
+    return drop_listed(comments, out_dir)
+
+
+def drop_listed(comments: DataFrame, out_dir: str) -> DataFrame:
+    """``comments`` without the ids an earlier step listed in ``<out_dir>/duplicate_ids``."""
+    ids = comments.sparkSession.read.schema("id bigint").json(f"{out_dir}/duplicate_ids")
+    return comments.join(ids, "id", "left_anti").select(*comments.columns)
+
+
 def statistics_job(spark: SparkSession, comment_dump: DataFrame, out_dir: str, top_n: int = stats.TOP_N) -> DataFrame:
     """The statistics job.
 
@@ -66,8 +97,7 @@ def statistics_job(spark: SparkSession, comment_dump: DataFrame, out_dir: str, t
     post filter applies. Returns per month: comments and spoiler comments.
     """
     comments, _ = ingest_comments(comment_dump, out_dir)
-    sinks.write_json(dedup.exact_duplicate_ids(comments), f"{out_dir}/duplicate_ids")
-    d = materialize(dedup.drop_exact_duplicates(comments), f"{out_dir}/deduplicated")
+    d = materialize(_without_repeats(comments, out_dir), f"{out_dir}/deduplicated")
     totals = materialize(stats.monthly_totals(d), f"{out_dir}/monthly_totals")
     sinks.write_csv(
         totals.select("month", F.col("comments").alias("count")).orderBy("month"), f"{out_dir}/monthly_counts"
@@ -104,8 +134,7 @@ def positives_job(
     names = _checked_allowlist(allowlist_file)
     comments, _ = ingest_comments(comment_dump, out_dir)
     posts, _ = ingest_posts(post_dump, out_dir)
-    sinks.write_json(dedup.exact_duplicate_ids(comments), f"{out_dir}/duplicate_ids")
-    d = dedup.drop_exact_duplicates(comments)
+    d = _without_repeats(comments, out_dir)
     positives = positive_examples(d, posts, names)
     sinks.write_json(positives, f"{out_dir}/positives")
     return reload_exported_comments(spark, f"{out_dir}/positives")
@@ -145,18 +174,19 @@ def negatives_job(
     Writes ``balance_fractions`` (Parquet; communities short of negatives are
     also logged as warnings) and ``negatives`` (JSON lines) under ``out_dir``;
     returns the sampled negatives. With ``ingested_dir`` (the folder of an
-    earlier positives job over the same dumps) the parsed comments and posts
-    written there are reused instead of parsing the dumps again.
+    earlier positives job over the same dumps) the parsed comments, posts
+    and the repeated ids written there are reused instead of being worked out again.
     """
     names = _checked_allowlist(allowlist_file)
     positives = reload_exported_comments(spark, positives_path)
     if ingested_dir is None:
         comments, _ = ingest_comments(comment_dump, out_dir)
         posts, _ = ingest_posts(post_dump, out_dir)
+        d = _without_repeats(comments, out_dir)
     else:
         comments = read_ingested(spark, f"{ingested_dir}/comment_lines", schemas.COMMENT_COLUMNS)
         posts = read_ingested(spark, f"{ingested_dir}/post_lines", schemas.POST_COLUMNS)
-    d = dedup.drop_exact_duplicates(comments)
+        d = drop_listed(comments, ingested_dir)
     pool = materialize(negative_pool(d, posts, names), f"{out_dir}/negative_pool")
     fractions = materialize(
         sampling.balance_fractions(stats.community_counts(positives), stats.community_counts(pool)),

@@ -36,8 +36,8 @@ def export_dataset(
     """
     united = union_exported_inputs(inputs)
     if deduplicate:
-        pairs = neardup.near_duplicate_pairs(united.select("id", "text"), max_distance)
-        united = neardup.near_dedup(united, neardup.near_duplicate_ids(pairs))
+        links = neardup.near_duplicate_links(united.select("id", "text"), max_distance)
+        united = neardup.near_dedup(united, neardup.near_duplicate_ids(links))
     split = sampling.temporal_split(united) if temporal else sampling.random_split(united, seed)
     dataset = split.select(
         convert_text(F.col("text"), text_mode, classify).alias("text"),

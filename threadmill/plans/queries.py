@@ -96,20 +96,18 @@ def minhash_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     return neardup.minhash_signatures(neardup.comment_tokens(inputs.deduplicated(spark, data_dir)))
 
 
-def _pairs(spark: SparkSession, data_dir: str, max_distance: float = neardup.DEFAULT_MAX_DISTANCE) -> DataFrame:
-    return _pairs_of(inputs.deduplicated(spark, data_dir), max_distance)
+def _links(d: DataFrame) -> DataFrame:
+    return neardup.near_duplicate_links(d.select("id", "text"))
 
 
-def _pairs_of(d: DataFrame, max_distance: float = neardup.DEFAULT_MAX_DISTANCE) -> DataFrame:
-    return neardup.near_duplicate_pairs(d.select("id", "text"), max_distance)
-
-
-def near_duplicate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _pairs(spark, data_dir)
+def near_duplicate_pairs(
+    spark: SparkSession, data_dir: str, max_distance: float = neardup.DEFAULT_MAX_DISTANCE
+) -> DataFrame:
+    return neardup.near_duplicate_pairs(inputs.deduplicated(spark, data_dir).select("id", "text"), max_distance)
 
 
 def near_duplicate_pairs_loose(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _pairs(spark, data_dir, LOOSE_MAX_DISTANCE)
+    return near_duplicate_pairs(spark, data_dir, LOOSE_MAX_DISTANCE)
 
 
 def near_duplicate_pairs_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,21 +115,21 @@ def near_duplicate_pairs_approx(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def near_duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    return neardup.near_duplicate_ids(_pairs(spark, data_dir))
+    return neardup.near_duplicate_ids(_links(inputs.deduplicated(spark, data_dir)))
 
 
 def near_duplicate_members(spark: SparkSession, data_dir: str) -> DataFrame:
     d = stored(inputs.deduplicated(spark, data_dir))
-    return neardup.near_duplicate_members(d, neardup.near_duplicate_ids(_pairs_of(d)))
+    return neardup.near_duplicate_members(d, neardup.near_duplicate_ids(_links(d)))
 
 
 def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     d = stored(inputs.deduplicated(spark, data_dir))
-    return neardup.near_dedup(d, neardup.near_duplicate_ids(_pairs_of(d)))
+    return neardup.near_dedup(d, neardup.near_duplicate_ids(_links(d)))
 
 
 def near_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return graphs.connected_components(_pairs(spark, data_dir))
+    return graphs.connected_components(_links(inputs.deduplicated(spark, data_dir)))
 
 
 # -- filters ------------------------------------------------------------------
