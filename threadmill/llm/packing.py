@@ -38,6 +38,7 @@ class TokenIds:
         self._pieces: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
         self._words: dict[str, bytes] = {}
+        self._id_bytes = [i.to_bytes(4, "little") for i in range(max(self._splitter.tokenizer.get_vocab().values()) + 1)]
 
     def _word(self, word: str) -> bytes:
         ids = self._words.get(word)
@@ -45,12 +46,12 @@ class TokenIds:
             if len(self._words) > KNOWN_PIECES:
                 self._words.clear()
             tokens = self._splitter.tokenizer.model.tokenize(word)
-            ids = self._words[word] = np.array([t.id for t in tokens], "<u4").tobytes()
+            ids = self._words[word] = b"".join([self._id_bytes[t.id] for t in tokens])
         return ids
 
     def _piece(self, piece: str) -> bytes:
         parts = self._splitter.parts(piece)
-        return b"".join(part.to_bytes(4, "little") if isinstance(part, int) else self._word(part) for part in parts)
+        return b"".join([self._id_bytes[part] if isinstance(part, int) else self._word(part) for part in parts])
 
     def encode(self, text: str | None) -> bytes:
         pieces = text_pieces(lowered(text or ""))

@@ -64,9 +64,12 @@ class PieceSplitter:
         self.special = {t["content"]: t["id"] for t in added}
         self._special = re.compile("|".join(map(re.escape, self.special)) or r"(?!)")
         self._letters = _byte_letters()
+        self._words_can_be_special = any(token.isalpha() for token in self.special)
 
     def parts(self, piece: str) -> list[str | int]:
         """Words as strings of byte letters, and special tokens as their ids, in order."""
+        if piece.isascii() and piece.isalpha() and not self._words_can_be_special:
+            return [piece.lower()]
         out: list[str | int] = []
         end = 0
         for match in self._special.finditer(piece):
