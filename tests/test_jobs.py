@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import spark_rows
 from threadmill.operators import sampling, stats, versions
-from threadmill.plans import collect, inputs, queries
+from threadmill.plans import collect, inputs, queries, refresh
 from threadmill.session import run_dir
 from threadmill.sources import exported, sinks
 
@@ -46,13 +46,27 @@ def test_negatives_match_positives(spark, compare_dir):
         assert abs(kept.get(name, 0) - n * w) <= 4 * math.sqrt(n * w * (1 - w)) + 1
 
 
-def test_incremental_versions_equal_one_pass(spark, compare_dir):
-    c = inputs.comments(spark, compare_dir)
-    files = sorted(r["dump_file"] for r in c.select("dump_file").distinct().collect())
-    early = c.where(F.col("dump_file").isin(files[: len(files) // 2]))
-    late = c.where(~F.col("dump_file").isin(files[: len(files) // 2]))
-    stepwise = versions.merge_latest_versions(versions.merge_latest_versions(None, early), late)
-    assert spark_rows(stepwise) == spark_rows(versions.merge_latest_versions(None, c))
+def halves(dump):
+    """The dump in two parts by file, the part with the later names first."""
+    files = sorted(r["dump_file"] for r in dump.select("dump_file").distinct().collect())
+    early = F.col("dump_file").isin(files[: len(files) // 2])
+    return dump.where(~early), dump.where(early)
+
+
+def test_merging_versions_in_parts_equals_one_pass(spark, compare_dir):
+    dump, root = inputs.comment_dump(spark, compare_dir), run_dir(spark, "test_versions")
+    refresh.refresh_latest_versions(halves(dump)[0], root)
+    merged = spark_rows(refresh.refresh_latest_versions(dump, root))
+    assert merged == spark_rows(versions.merge_latest_versions(None, inputs.comments(spark, compare_dir)))
+    assert merged == spark_rows(refresh.refresh_latest_versions(dump, root))
+
+
+def test_refreshing_deduplicated_comments_in_parts(spark, compare_dir):
+    dump, root = inputs.comment_dump(spark, compare_dir), run_dir(spark, "test_refresh")
+    for part in halves(dump):
+        assert refresh.refresh_deduplicated(part, root).count()
+    assert refresh.refresh_deduplicated(dump, root).count() == 0
+    assert spark_rows(refresh.deduplicated_comments(spark, root)) == spark_rows(inputs.deduplicated(spark, compare_dir))
 
 
 def test_export_splits(spark, compare_dir):

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from threadmill.functions import markup, spoilers
+from threadmill.operators import spoiler_data
 
 # One case for each way to write a span, then adjacent, unclosed and broken ones.
 SPAN_CASES = [
@@ -115,3 +116,29 @@ def test_long_repetitions_convert(spark, text):
 
 def test_list_lines_share_one_list(spark):
     assert convert(spark, "- a\n- b\n\nc", "html", "document") == "<ul><li>a</li>\n<li>b</li></ul>\n<p>c</p>"
+
+
+# Comments and phrases below are made up for the tests.
+
+
+def test_tokens_are_labelled_piece_by_piece(spark):
+    texts = ["So >!He Dies!<, [Book](#s ends)", "pre>!fix!<ed", ">!a!<>!b c!<", "plain"]
+    rows = spark.createDataFrame([("f", i, i, t) for i, t in enumerate(texts)], "dump_file string, line_no long, id long, text string")
+    found = [list(zip(r["tokens"], r["hidden"])) for r in spoiler_data.token_spoiler_labels(rows).orderBy("id").collect()]
+    assert found == [
+        [("so", False), ("he", True), ("dies", True), (",", False), ("ends", True)],
+        [("pre", False), ("fix", True), ("ed", False)],
+        [("a", True), ("b", True), ("c", True)],
+        [("plain", False)],
+    ]
+
+
+def test_phrases_of_any_length_are_found(spark):
+    words = [f"w{i}" for i in range(60)]
+    hidden = [" ".join(words[a:b]) for a, b in ((0, 2), (0, 3), (1, 8), (5, 55), (0, 60))]
+    schema = "dump_file string, line_no long, id long, text string, contains_spoiler boolean"
+    comments = spark.createDataFrame([("f", i, i, f">!{t}!<", True) for i, t in enumerate(hidden)], schema)
+    texts = ["w0  W1\nw2", "x " + " ".join(words) + " w0 w1 w2", " ".join(words[:-1]), "w0 w1 w2.", ""]
+    pool = spark.createDataFrame([("g", i, i, t, False) for i, t in enumerate(texts)], schema)
+    found = {r["id"]: (r["phrases"], r["longest"]) for r in spoiler_data.unmarked_spoilers(pool, comments).collect()}
+    assert found == {0: (1, 3), 1: (4, 60), 2: (3, 50)}

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.functions import markup
-from threadmill.operators import audit, dedup, filters, graphs, neardup, sampling, stats, versions
-from threadmill.plans import collect, export, inputs
+from threadmill.operators import audit, dedup, filters, graphs, neardup, sampling, spoiler_data, stats, versions
+from threadmill.plans import collect, export, inputs, refresh
 from threadmill.session import run_dir, stored
 from threadmill.sources import dumps, sinks
 
@@ -55,8 +55,7 @@ def read_allowlist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_comment_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per comment id, merged into a stored table keyed by id."""
-    merged = versions.merge_latest_versions(None, inputs.comments(spark, data_dir))
-    return collect.materialize(merged, f"{run_dir(spark, 'latest_comment_versions')}/comments_by_id")
+    return refresh.refresh_latest_versions(inputs.comment_dump(spark, data_dir), run_dir(spark, "latest_comment_versions"))
 
 
 # -- exact duplicates ---------------------------------------------------------
@@ -73,6 +72,15 @@ def drop_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.deduplicated(spark, data_dir)
 
 
+def refresh_deduplicated_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the files missing from the ingest log change in the deduplicated comments of the logged ones."""
+    dump = inputs.comment_dump(spark, data_dir)
+    logged = inputs.ingest_log(spark, data_dir).where("kind = 'comments'")
+    root = run_dir(spark, "refresh_deduplicated_comments")
+    refresh.refresh_deduplicated(dump.join(logged, "dump_file", "left_semi"), root)
+    return refresh.refresh_deduplicated(dump, root)
+
+
 def most_repeated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.most_repeated_texts(inputs.comments(spark, data_dir))
 
@@ -344,6 +352,35 @@ def thread_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     return graphs.reply_depth(latest.select("id", F.col("parent_comment_id").alias("parent_id"), "post_id"))
 
 
+# -- datasets around spoilers ------------------------------------------------------
+
+
+def _examples_and_comments(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Positives, negative pool, all comments and all posts."""
+    comments = stored(inputs.comments(spark, data_dir))
+    d = stored(dedup.drop_exact_duplicates(comments))
+    posts = stored(inputs.posts(spark, data_dir))
+    names = inputs.allowlist(spark, data_dir)
+    return collect.positive_examples(d, posts, names), collect.negative_pool(d, posts, names), comments, posts
+
+
+def comments_in_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positives and candidate negatives with their post's title and the text they reply to."""
+    positives, pool, comments, posts = _examples_and_comments(spark, data_dir)
+    return spoiler_data.with_context(positives.unionByName(pool), comments, posts)
+
+
+def token_spoiler_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    positives, _, _, _ = _examples_and_comments(spark, data_dir)
+    return spoiler_data.token_spoiler_labels(positives)
+
+
+def unmarked_spoilers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidate negatives that openly repeat what other comments hide."""
+    _, pool, comments, _ = _examples_and_comments(spark, data_dir)
+    return spoiler_data.unmarked_spoilers(stored(pool), comments)
+
+
 # -- sampling, orders and splits -------------------------------------------------
 
 

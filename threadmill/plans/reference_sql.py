@@ -63,6 +63,27 @@ TOP_COMMUNITIES = (
     "CAST(row_number() OVER (PARTITION BY month ORDER BY count DESC, subreddit) AS INTEGER) AS rank FROM mc) "
     "WHERE rank <= 5"
 )
+NEWEST = (
+    "row_number() OVER (PARTITION BY id ORDER BY regexp_extract(dump_file, '-([0-9]{4}-[0-9]{2})-', 1) DESC, "
+    "dump_file DESC, line_no DESC) AS rn"
+)
+LOGGED_COMMENTS = "SELECT * FROM c WHERE dump_file IN (SELECT dump_file FROM ingest_log WHERE kind = 'comments')"
+LOGGED_DEDUPLICATED = (
+    "SELECT * FROM lc WHERE id NOT IN "
+    "(SELECT id FROM lc WHERE text IN (SELECT text FROM lc GROUP BY text HAVING count(*) > 1))"
+)
+# Text outside the spans, one piece more than there are spans, and what each span hides.
+SPAN_PIECES = (
+    f"SELECT *, string_split_regex(text, '{_SPAN}') AS pieces, list_transform("
+    f"list_zip(regexp_extract_all(text, '{_SPAN}', 1), regexp_extract_all(text, '{_SPAN}', 2), "
+    f"regexp_extract_all(text, '{_SPAN}', 4), regexp_extract_all(text, '{_SPAN}', 5)), "
+    "lambda g: coalesce(g[1], '') || coalesce(g[2], '') || coalesce(g[3], '') || coalesce(g[4], '')) AS hides "
+    "FROM c WHERE contains_spoiler"
+)
+HIDDEN_PHRASES = (
+    f"SELECT DISTINCT array_to_string({_TOKENS}, ' ') AS phrase, len({_TOKENS}) AS size "
+    f"FROM (SELECT unnest(hides) AS text FROM span_pieces) WHERE len({_TOKENS}) >= 3"
+)
 TOKEN_SETS = f"SELECT id, list_distinct({_TOKENS}) AS ts FROM d"
 
 
@@ -95,6 +116,10 @@ def _views(*names: str) -> list[tuple[str, str]]:
         "mc": MONTHLY_COMMUNITY,
         "top": TOP_COMMUNITIES,
         "sets": TOKEN_SETS,
+        "lc": LOGGED_COMMENTS,
+        "ld": LOGGED_DEDUPLICATED,
+        "span_pieces": SPAN_PIECES,
+        "phrases": HIDDEN_PHRASES,
     }
     needs = {
         "c": ["comment_lines"],
@@ -108,6 +133,10 @@ def _views(*names: str) -> list[tuple[str, str]]:
         "mc": ["s"],
         "top": ["mc"],
         "sets": ["d"],
+        "lc": ["c"],
+        "ld": ["lc"],
+        "span_pieces": ["c"],
+        "phrases": ["span_pieces"],
     }
     ordered: list[str] = []
 
@@ -164,9 +193,7 @@ def reference_statements() -> dict[str, str]:
             "SELECT * FROM p WHERE dump_file NOT IN (SELECT dump_file FROM ingest_log WHERE kind = 'posts')", "p"
         ),
         "latest_comment_versions": _q(
-            f"SELECT {cc}, versions FROM (SELECT *, count(*) OVER (PARTITION BY id) AS versions, "
-            "row_number() OVER (PARTITION BY id ORDER BY regexp_extract(dump_file, '-([0-9]{4}-[0-9]{2})-', 1) DESC, "
-            "dump_file DESC, line_no DESC) AS rn FROM c) WHERE rn = 1",
+            f"SELECT {cc}, versions FROM (SELECT *, count(*) OVER (PARTITION BY id) AS versions, {NEWEST} FROM c) WHERE rn = 1",
             "c",
         ),
         "comment_tokens": _q(f"SELECT dump_file, line_no, id, {_TOKENS} AS tokens FROM d", "d"),
@@ -319,4 +346,36 @@ def reference_statements() -> dict[str, str]:
             "d",
         ),
         "collect_positives": _q("SELECT * FROM positives", "positives"),
+        "refresh_deduplicated_comments": _q(
+            "SELECT dump_file, line_no, id, 'added' AS change FROM d ANTI JOIN ld USING (dump_file, line_no) UNION ALL "
+            "SELECT dump_file, line_no, id, 'removed' FROM ld ANTI JOIN d USING (dump_file, line_no)",
+            "d",
+            "ld",
+        ),
+        "comments_in_context": _q(
+            "SELECT r.dump_file, r.line_no, r.id, r.text, r.contains_spoiler AS spoiler, t.title, u.text AS parent_text "
+            "FROM (SELECT * FROM positives UNION ALL SELECT * FROM pool) r "
+            f"LEFT JOIN (SELECT id, title, {NEWEST} FROM p) t ON t.id = r.post_id AND t.rn = 1 "
+            f"LEFT JOIN (SELECT id, text, {NEWEST} FROM c) u ON u.id = r.parent_comment_id AND u.rn = 1",
+            "positives",
+            "pool",
+        ),
+        "token_spoiler_labels": _q(
+            "SELECT dump_file, line_no, id, list_transform(labelled, lambda t: t.token) AS tokens, "
+            "list_transform(labelled, lambda t: t.hidden) AS hidden FROM (SELECT dump_file, line_no, id, "
+            "flatten(list_transform(range(1, len(pieces) + 1), lambda i: list_concat("
+            f"list_transform({_TOKENS.replace('text', 'pieces[i]')}, lambda t: {{'token': t, 'hidden': false}}), "
+            f"list_transform({_TOKENS.replace('text', 'coalesce(hides[i], chr(32))')}, "
+            "lambda t: {'token': t, 'hidden': true})))) AS labelled "
+            "FROM span_pieces SEMI JOIN positives USING (dump_file, line_no))",
+            "span_pieces",
+            "positives",
+        ),
+        "unmarked_spoilers": _q(
+            "SELECT dump_file, line_no, id, count(*) AS phrases, max(size) AS longest FROM "
+            f"(SELECT dump_file, line_no, id, ' ' || array_to_string({_TOKENS}, ' ') || ' ' AS plain FROM pool) "
+            "JOIN phrases ON contains(plain, ' ' || phrase || ' ') GROUP BY 1, 2, 3",
+            "pool",
+            "phrases",
+        ),
     }
