@@ -100,7 +100,8 @@ def compare_fingerprints(docs: DataFrame) -> DataFrame:
     The edited copy has its second half replaced by as much of the start of the
     next document (by descending id). Null texts count as empty. Returns
     ``doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint,
-    near_edited, near_next``; other columns are ignored.
+    near_edited, near_next``; other columns are ignored. Ids must be unique:
+    rows that share one are joined with each other's neighbours.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     following = next_documents(texts).withColumnRenamed("doc_id", "before_id").withColumnRenamed("next_id", "doc_id")
