@@ -129,6 +129,12 @@ def test_fingerprints_follow_the_texts(spark):
     assert 0.15 < rows[last - 2]["near_edited"] < 0.7 and rows[last - 2]["near_next"] < 0.1
 
 
+def test_fingerprints_of_short_texts_share_their_kept_half(spark):
+    rng = random.Random(7)
+    rows = compare_fingerprints(documents(spark, [prose(rng, n) for n in range(30, 71)])).collect()
+    assert len(rows) == 41 and min(r["near_edited"] for r in rows) > 0
+
+
 def test_benchmark_copies_within_the_error_budget(spark):
     rng = random.Random(5)
     items = [prose(rng, 30) for _ in range(5)] + [None, " ", "word"]

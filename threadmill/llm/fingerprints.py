@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from threadmill.operators.ranking import with_position
 
 GRAM_WORDS = 5
-WINDOW = 32  # a power of two
+WINDOW = 8  # a power of two; half of a text of 30 words still shares an entry with the whole
 POSITION_BITS = 27
 LAST_POSITION = (1 << POSITION_BITS) - 1
 
