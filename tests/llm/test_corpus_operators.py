@@ -169,10 +169,21 @@ def test_main_text_rules():
     page = f"<nav><a href=/>Home</a></nav><p>{long}</p><p>Short &amp; sweet.</p><div class='cookie-notice'>{long}</div>"
     assert html_text.main_text(page) == f"{long}\n\nShort & sweet."
     page = f"<p>{long}<article><h1>Title</h1><p>One<br>two<p><a href=x>link</a></article><footer>{long}</footer>"
-    assert html_text.main_text(page) == "Title\n\nOne two"
+    assert html_text.main_text(page) == f"{long}\n\nTitle\n\nOne two"
     assert html_text.main_text(None) == html_text.main_text("<script>var a='</p>'") == ""
 
 
+def test_main_text_beside_teaser_articles():
+    long = "The cat sat on the mat and it was the best of all the mats that were in the house."
+    card = "<article class=card><h2><a href=/x>Another story</a></h2><p>Dogs sleep too.</p></article>"
+    story = f"<div>{long}</div><div>So it was.</div><div>{long}</div>"
+    kept = f"{long}\n\nSo it was.\n\n{long}"
+    assert html_text.main_text(card + story).endswith(kept)
+    # Teasers after the story are left out; a short title inside the story's own article is kept.
+    assert html_text.main_text(story + card * 3) == kept
+    assert html_text.main_text(f"<article><h1>Cats</h1><p>{long}</article>{card * 2}") == f"Cats\n\n{long}"
+
+
 def test_models_learn_and_take_odd_texts():
     rng = random.Random(6)
     good = [prose(rng, rng.randint(5, 60)) for _ in range(150)]

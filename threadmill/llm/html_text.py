@@ -2,7 +2,9 @@
 
 The first pass decides blocks that are clear from where they stand, their
 share of link text, their length and their density of stop words. The second
-gives each short or doubtful block the label of its nearest decided neighbours.
+gives each short or doubtful block the label of its nearest decided neighbours;
+an article or main element around it counts in its favour, but never against
+the blocks outside.
 """
 
 from __future__ import annotations
@@ -60,26 +62,27 @@ class Block:
 
     text: str
     linked: int  # characters inside links
-    main: bool  # inside an article or main element
+    main: tuple[int, ...]  # numbers of the article and main elements around it, innermost last
     furniture: bool  # inside a menu, notice, form and the like
 
-    def label(self, main_exists: bool) -> bool | None:
-        """Whether this is main text, or None if its neighbours must tell."""
-        if self.furniture or self.linked > LINK_SHARE * len(self.text) or main_exists and not self.main:
+    def label(self) -> bool | None:
+        """Whether this is main text, or None if its surroundings must tell."""
+        if self.furniture or self.linked > LINK_SHARE * len(self.text):
             return False
-        if self.main:
-            return True
+        if len(self.text) < LONG_BLOCK:
+            return None
         words = re.findall(r"[^\W\d_]+", self.text.lower())
         dense = sum(w in STOP_WORDS for w in words) >= STOP_WORD_SHARE * max(1, len(words))
-        return True if dense and len(self.text) >= LONG_BLOCK else None
+        # Long text with few known stop words may be in another language; an article vouches for it.
+        return True if dense or self.main else None
 
 
 def page_blocks(page: str) -> list[Block]:
     """The page's text blocks in order, white space made single spaces."""
     blocks: list[Block] = []
     parts: list[str] = []
-    linked = in_link = 0
-    holders: list[tuple[str, bool, bool]] = [("", False, False)]
+    linked = in_link = mains = 0
+    holders: list[tuple[str, tuple[int, ...], bool]] = [("", (), False)]
 
     def close() -> None:
         nonlocal linked
@@ -120,7 +123,10 @@ def page_blocks(page: str) -> list[Block]:
             _, main, furniture = holders[-1]
             # A header inside an article holds its title; elsewhere it is the site's.
             apart = name in FURNITURE or name == "header" and not main or MARKED.search(match[4] or "") is not None
-            holders.append((name, main or name in ("article", "main"), furniture or apart))
+            if name in ("article", "main"):
+                mains += 1
+                main = (*main, mains)
+            holders.append((name, main, furniture or apart))
     add(page[end:])
     close()
     return blocks
@@ -129,8 +135,12 @@ def page_blocks(page: str) -> list[Block]:
 def main_text(page: str | None) -> str:
     """The main text of a page: its kept blocks, separated by empty lines."""
     blocks = page_blocks(page or "")
-    main_exists = any(b.main and not b.furniture for b in blocks)
-    labels = [b.label(main_exists) for b in blocks]
+    labels = [b.label() for b in blocks]
+    # Short blocks belong to an article with longer text; without longer text anywhere, to any article.
+    filled = {number for b, label in zip(blocks, labels) if label for number in b.main}
+    if True not in labels:
+        filled = {number for b in blocks for number in b.main}
+    labels = [True if label is None and b.main and b.main[-1] in filled else label for b, label in zip(blocks, labels)]
     decided = [i for i, label in enumerate(labels) if label is not None]
     kept = []
     before, following = None, 0
@@ -140,8 +150,9 @@ def main_text(page: str | None) -> str:
                 following += 1
             after = decided[following] if following < len(decided) else None
             near = [(abs(i - j), not labels[j]) for j in (before, after) if j is not None]
-            # The nearer neighbour decides, main text wins a tie, and a page without any is kept.
-            label = not min(near)[1] if near else True
+            # The nearer neighbour decides, or inside an article either one that is main text.
+            # Main text wins a tie, and a page without decided blocks is kept.
+            label = not near or not min(near)[1] or bool(block.main) and not all(other for _, other in near)
         else:
             before = i
         if label:
