@@ -205,6 +205,17 @@ def test_models_learn_and_take_odd_texts():
     assert [p for p in model.predict([None, "", "12 !"])[0]] == ["und"] * 3
 
 
+def test_one_edit_anywhere_in_a_lexicon_entry():
+    # The insults are made up for the test.
+    lexicon = {"blorgface": 4.0, "zorp": 4.0, "snarg*": 4.0}
+    usual = toxicity.LexiconMatcher(lexicon).misspelt_stems("snarky")  # a word of clean texts
+    matcher = toxicity.LexiconMatcher(lexicon, frozenset(usual))
+    for word in "plorgface lorgface xblorgface lborgface zorb orp narglike smarglike".split():
+        assert 0 < matcher.weight(word) < 4, word
+    assert matcher.weight("snarglike") == 4
+    assert [matcher.weight(w) for w in "snarklike plorgfase zo hello".split()] == [0] * 4
+
+
 def test_empty_tables_give_no_rows(spark, tokenizer_path):
     docs = documents(spark, ["x"]).limit(0)
     assert jaccard.group_near_duplicates(docs).count() == 0

@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -23,7 +24,6 @@ WORD = re.compile(r"\w(?:[\w@$*]*\w)?")
 REPORTING = re.compile(r"\b(?:said|says|quote|quoted|called|wrote|word|term|phrase|means|definition)\b")
 OPENING, CLOSING = "\"'«“„‘‹", "\"'»”“’›"
 WINDOW = 48  # characters looked at on each side of a hit
-FUZZY_LENGTH = 5  # shorter entries must match exactly
 FUZZY_SHARE = 0.7
 QUOTED_SHARE = 0.15
 STEM_LENGTH, STEM_LIMIT = 4, 12
@@ -36,21 +36,21 @@ class LexiconMatcher:
     """Finds the lexicon entry within one edit of a word.
 
     Entries ending in ``*`` are stems, which match every longer word. An edit
-    inserts, drops or replaces a letter after the first, or swaps two neighbours.
+    inserts, drops or replaces any letter, or swaps two neighbours. ``usual``
+    may hold beginnings of words, also ending in ``*``, that are no misspelt stems.
     """
 
-    def __init__(self, lexicon: dict[str, float]):
+    def __init__(self, lexicon: dict[str, float], usual: frozenset[str] = frozenset()):
+        self._usual = usual
         self._children: list[dict[str, int]] = [{}]
         self._weights: dict[int, float] = {}
         self._stems: set[int] = set()
-        self._depth = [0]
         for entry, weight in lexicon.items():
             node = 0
             for letter in entry.removesuffix("*"):
                 if letter not in self._children[node]:
                     self._children[node][letter] = len(self._children)
                     self._children.append({})
-                    self._depth.append(self._depth[node] + 1)
                 node = self._children[node][letter]
             self._weights[node] = max(weight, self._weights.get(node, 0.0))
             if entry.endswith("*"):
@@ -61,25 +61,27 @@ class LexiconMatcher:
         self._states: dict[frozenset, int] = {}
         self._sets: list[frozenset] = []
         self._arcs: list[dict[str, int]] = []
-        self._found: list[tuple[float, float]] = []  # best weight: word ends here, stem seen
+        self._found: list[tuple[float, float, float]] = []  # best weight: word ends here, stem, misspelt stem
         self._start = self._state({(0, 0)})
 
     def _state(self, places: set) -> int:
         """The number of the automaton state for trie places ``(node, edits or awaited letter)``."""
-        places |= {(child, 1) for node, edits in places if edits == 0 and node for child in self._children[node].values()}
+        places |= {(child, 1) for node, edits in places if edits == 0 for child in self._children[node].values()}
         key = frozenset(places)
         if key not in self._states:
             self._states[key] = len(self._sets)
             self._sets.append(key)
             self._arcs.append({})
-            ended = stemmed = 0.0
+            ended = stemmed = misspelt = 0.0
             for node, edits in key:
-                if node in self._weights and (edits == 0 or edits == 1 and self._depth[node] >= FUZZY_LENGTH):
+                if node in self._weights and edits in (0, 1):
                     weight = self._weights[node] * (FUZZY_SHARE if edits else 1)
                     ended = max(ended, weight)
-                    if node in self._stems and not edits:
+                    if node in self._stems and edits:
+                        misspelt = max(misspelt, weight)
+                    elif node in self._stems:
                         stemmed = max(stemmed, weight)
-            self._found.append((ended, stemmed))
+            self._found.append((ended, stemmed, misspelt))
         return self._states[key]
 
     def _step(self, state: int, letter: str) -> int:
@@ -92,7 +94,7 @@ class LexiconMatcher:
                 continue
             if letter in children:
                 after.add((children[letter], edits))
-            if edits == 0 and node:
+            if edits == 0:
                 after.add((node, 1))
                 for other, child in children.items():
                     after.add((child, 1))
@@ -101,18 +103,30 @@ class LexiconMatcher:
         self._arcs[state][letter] = target = self._state(after)
         return target
 
-    def weight(self, word: str) -> float:
-        """The weight of the best entry that matches ``word``, 0 if none does."""
+    def _walk(self, word: str) -> Iterator[tuple[float, float, float]]:
+        """What is found after each letter of ``word``, as long as an entry may still match."""
         if len(self._sets) > KNOWN_WORDS:
             self._forget()
-        state, stem = self._start, 0.0
+        state = self._start
         for letter in word:
             target = self._arcs[state].get(letter)
             state = self._step(state, letter) if target is None else target
             if not self._sets[state]:
-                return stem
-            stem = max(stem, self._found[state][1])
-        return max(stem, self._found[state][0])
+                return
+            yield self._found[state]
+
+    def weight(self, word: str) -> float:
+        """The weight of the best entry that matches ``word``, 0 if none does."""
+        best = 0.0
+        for size, (ended, stemmed, misspelt) in enumerate(self._walk(word), 1):
+            best = max(best, stemmed, ended if size == len(word) else 0.0)
+            if misspelt > best and word[:size] + "*" not in self._usual:
+                best = misspelt
+        return best
+
+    def misspelt_stems(self, word: str) -> set[str]:
+        """The beginnings of ``word`` that are one edit from a stem, each with a ``*``."""
+        return {word[:size] + "*" for size, found in enumerate(self._walk(word), 1) if found[2]}
 
 
 class ToxicityModel:
@@ -121,12 +135,12 @@ class ToxicityModel:
     def __init__(
         self, lexicon: dict[str, float], slope: float = 1.0, offset: float = -4.0, usual: frozenset[str] = frozenset()
     ):
-        # usual: words close to an entry that clean texts use, so they are no misspellings
+        # usual: words, and beginnings of words, close to an entry that clean texts use, so they are no misspellings
         self.lexicon, self.slope, self.offset, self.usual = lexicon, slope, offset, usual
         self._reset()
 
     def _reset(self) -> None:
-        self._matcher = LexiconMatcher(self.lexicon)
+        self._matcher = LexiconMatcher(self.lexicon, self.usual)
         self._clean: set[str] = set(self.usual)
         self._toxic: dict[str, float] = {}
 
@@ -229,6 +243,8 @@ def train(sample: list[tuple[str, int]]) -> ToxicityModel:
     if not lexicon:
         return model
     near = {word for text, label in sample if not label for word, _, _ in model.hits(text)}
+    matcher = LexiconMatcher(lexicon)
+    near |= {stem for word in near for stem in matcher.misspelt_stems(word)}
     model = ToxicityModel(lexicon, usual=frozenset(near - lexicon.keys()))
     x = np.array([[model.evidence(text), 1.0] for text, _ in sample])
     y = np.array([label for _, label in sample], float)
