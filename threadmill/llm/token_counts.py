@@ -7,9 +7,10 @@ carries the change in the number of tokens, so running a word through the
 transducer adds up its token count without building any token. States are
 compiled as texts need them and shared by all words.
 
-A chunk of text maps onto what it does to the state around it: an open piece
-on either side and a count between them. The maps compose associatively, and a
-prefix scan over them counts texts of any length.
+A long text is read in chunks. Each gives the count of its closed pieces and the
+open piece at either edge; neighbours are joined one after another, from left to
+right. A piece that no white space cuts is put together again before it is
+counted, however many chunks it spans.
 """
 
 from __future__ import annotations
