@@ -72,6 +72,13 @@ def test_packing_is_a_round_trip(spark, tokenizer_path):
     assert len(sequences) <= -(-sum(r["length"] for r in rows) // 64) + 2
 
 
+def test_packing_tries_every_pair_and_triple():
+    counts = {n: 1 for n in (1000, 999, 700, 600, 449, 348, 200, 48)} | {900: 2}
+    slots = packing.packing_plan(counts)
+    assert sorted(s.length for s in slots) == sorted([*counts, 900])
+    assert {s.sequence for s in slots} == {0, 1, 2}
+
+
 def brute_components(texts):
     sets = []
     for text in texts:

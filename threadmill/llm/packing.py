@@ -117,23 +117,24 @@ class _Stock:
     def _pair(self, gap: int) -> tuple[int, ...] | None:
         """The pair of lengths with sum ``gap`` whose longer part is longest."""
         longer = np.flatnonzero(self.left[(gap + 1) // 2 : gap]) + (gap + 1) // 2
-        fits = longer[self.left[gap - longer] > 0]
+        fits = longer[self.left[gap - longer] > (2 * longer == gap)]  # two equal parts need two pieces
         return (int(fits[-1]), gap - int(fits[-1])) if len(fits) else None
 
     def _triple(self, gap: int) -> tuple[int, ...] | None:
         for longest in np.flatnonzero(self.left[-(-gap // 3) : gap - 1])[::-1] + -(-gap // 3):
+            self.left[longest] -= 1
             rest = self._pair(gap - int(longest))
+            self.left[longest] += 1
             if rest:
                 return (int(longest), *rest)
         return None
 
     def exact(self, length: int, gap: int) -> tuple[int, ...] | None:
         """One, two or three lengths that fill ``gap`` and are in stock beside ``length``."""
-        for find in (self._single, self._pair, self._triple):
-            found = find(gap)
-            if found and self.times((length, *found)):
-                return found
-        return None
+        self.left[length] -= 1
+        found = self._single(gap) or self._pair(gap) or self._triple(gap)
+        self.left[length] += 1
+        return found
 
     def times(self, lengths: tuple[int, ...]) -> int:
         return min(int(self.left[x]) // n for x, n in Counter(lengths).items())
