@@ -154,6 +154,13 @@ def test_benchmark_copies_within_the_error_budget(spark):
     assert {(r["doc_id"], r["item_id"], r["distance"]) for r in found} == {(first, 0, 0), (first + 1, 1, 3), (3, 7, 0), (4, 7, 0)}
 
 
+def test_short_benchmark_items_inside_texts():
+    search = contamination.ItemSearch(["who was ada?", "ada", ""])
+    found = {m.item: (m.distance, m.end) for m in search.find("Canada asks: Who  was Ada? Ada!")}
+    assert found == {0: (0, 25), 1: (0, 24)}
+    assert not search.find("Canada, adage, ada_1") and not search.find("") and not search.find(None)
+
+
 def test_archives_are_a_round_trip(spark):
     long = "<p>" + "x" * 1200
     pages = [(1, "http://a/ä b", long), (2, None, long), (3, "u", "short"), (4, "u", "short"), (5, "u", None), (9, "u", long)]

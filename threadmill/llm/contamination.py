@@ -3,7 +3,8 @@
 A test item may differ from its copy by a number of edits. Cut into one piece
 more than that number, at least one piece must survive unchanged, so exact hits
 of the pieces lead to every copy. Myers' bit-parallel algorithm then measures
-the true distance around the hits.
+the true distance around the hits. Short items allow no edits and must stand
+between characters that are no part of a word.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from threadmill.llm.texts import map_texts
 
 ERROR_SHARE = 0.05  # edits allowed per character of an item
-SHORT_ITEM = 20  # shorter items say too little: only a document that is nothing else matches
+SHORT_ITEM = 20  # shorter items must match exactly, as whole words
 BLOCK_BYTES = 16 << 20  # items searched for in one pass over the documents
 
 
@@ -66,6 +67,11 @@ class Item:
         return best
 
 
+def _stands_alone(text: str, start: int, end: int) -> bool:
+    """Whether no letter, digit or underscore touches ``text[start:end]``."""
+    return not any(c.isalnum() or c == "_" for c in text[max(0, start - 1) : start] + text[end : end + 1])
+
+
 @dataclass
 class Match:
     """Where an item was found in a document's plain text."""
@@ -80,13 +86,11 @@ class ItemSearch:
 
     def __init__(self, items: list[str], share: float = ERROR_SHARE):
         self._items = [Item(text, share) for text in items]
-        self._whole: dict[str, list[int]] = defaultdict(list)
         pieces: dict[str, list[tuple[int, int]]] = defaultdict(list)
         for number, item in enumerate(self._items):
             if len(item.text) < SHORT_ITEM:
-                self._whole[item.text].append(number)
-                continue
-            for offset, piece in item.pieces():
+                item.errors = 0
+            for offset, piece in item.pieces() if item.text else ():
                 pieces[piece].append((number, offset))
         self._automaton = ahocorasick.Automaton()
         for piece, places in pieces.items():
@@ -96,17 +100,21 @@ class ItemSearch:
     def find(self, text: str | None) -> list[Match]:
         """The first copy of every item that the text holds."""
         text = plain(text)
-        found = [Match(number, 0, len(text)) for number in self._whole.get(text, ()) if text]
+        found: dict[int, Match] = {}
         starts = defaultdict(set)
         if len(self._automaton):
             for end, (length, places) in self._automaton.iter(text):
                 for number, offset in places:
-                    starts[number].add(end + 1 - length - offset)
+                    start = end + 1 - length - offset
+                    if len(self._items[number].text) >= SHORT_ITEM:
+                        starts[number].add(start)
+                    elif number not in found and _stands_alone(text, start, end + 1):
+                        found[number] = Match(number, 0, end + 1)
         for number, diagonals in starts.items():
             match = self._verify(number, sorted(diagonals), text)
             if match:
-                found.append(match)
-        return found
+                found[number] = match
+        return list(found.values())
 
     def _verify(self, number: int, diagonals: list[int], text: str) -> Match | None:
         item = self._items[number]
@@ -127,7 +135,9 @@ def find_benchmark_copies(docs: DataFrame, benchmark: DataFrame, share: float =
     """``(doc_id, item_id, distance, end)`` for every benchmark item found in a whole document.
 
     Case and white space are ignored; ``end`` counts characters of the text so
-    simplified. Items are searched in blocks of bounded size, one pass over the
+    simplified. Items under ``SHORT_ITEM`` characters are found anywhere in a
+    text, but only unchanged and with no letter, digit or underscore next to
+    them; longer ones may differ by ``share`` edits a character. Items are searched in blocks of bounded size, one pass over the
     documents per block. Null or blank items and documents match nothing; other
     columns are ignored.
     """
