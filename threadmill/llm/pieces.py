@@ -43,7 +43,7 @@ def text_pieces(text: str) -> list[str]:
     return text.split()
 
 
-def _byte_letters() -> dict[int, str]:
+def byte_letters() -> dict[int, str]:
     """The printable character that stands for each byte in a byte-level vocabulary."""
     kept = [*range(ord("!"), ord("~") + 1), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     rest = [b for b in range(256) if b not in kept]
@@ -63,7 +63,7 @@ class PieceSplitter:
         added = tokenizer_file(path)["added_tokens"]
         self.special = {t["content"]: t["id"] for t in added}
         self._special = re.compile("|".join(map(re.escape, self.special)) or r"(?!)")
-        self._letters = _byte_letters()
+        self._letters = byte_letters()
         self._words_can_be_special = any(token.isalpha() for token in self.special)
 
     def parts(self, piece: str) -> list[str | int]:

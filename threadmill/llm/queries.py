@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadmill.llm.alignment import align_tokenizers
 from threadmill.llm.contamination import find_benchmark_copies
 from threadmill.llm.fingerprints import compare_fingerprints
 from threadmill.llm.html_text import extract_main_text
@@ -23,11 +24,13 @@ from threadmill.plans.inputs import read_table
 QUALITY_THRESHOLD = 0.7
 TOXICITY_THRESHOLD = 0.3
 TOKENIZER = "word_bpe_49k.json"
+BYTE_LEVEL_TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 
 
-def tokenizer_path() -> str:
-    """The tokenizer file in the folder that ``TOKENIZER_DIR`` names on every machine."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_path(name: str = TOKENIZER) -> str:
+    """The tokenizer file ``name`` in the folder that ``TOKENIZER_DIR`` names on every machine."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,3 +93,9 @@ def benchmark_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of every document."""
     return count_tokens(read_table(spark, data_dir, "documents"), tokenizer_path())
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer line up in every document."""
+    docs = read_table(spark, data_dir, "documents")
+    return align_tokenizers(docs, tokenizer_path(BYTE_LEVEL_TOKENIZER), tokenizer_path(PIECE_TOKENIZER))

@@ -22,7 +22,7 @@ def is_held_out(doc_id: Column | str) -> Column:
     return F.coalesce(F.crc32(key.cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def _slices(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
+def text_slices(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
     """``batch`` in pieces of about ``BATCH_BYTES`` of text; a longer text is a piece of its own."""
     sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_pylist()
     first = total = 0
@@ -54,7 +54,7 @@ def map_texts(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _slices(batch, text):
+            for part in text_slices(batch, text):
                 columns = [part.column(c) for c in keep] + list(work(part.column(text).to_pylist()))
                 yield pa.RecordBatch.from_arrays(
                     [c.cast(f.type) if isinstance(c, pa.Array) else pa.array(c, f.type) for c, f in zip(columns, target)],
