@@ -14,42 +14,63 @@ from pyspark.sql import functions as F
 from threadmill.session import shared_dir
 
 
+HOT_SHARE = 1024  # a key that holds more than one row in so many is looked up by broadcast
+
+
 def _checkpoint(df: DataFrame) -> DataFrame:
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
+def hot_keys(rows: DataFrame, key: str, total: int) -> DataFrame:
+    """The keys that hold more than one in ``HOT_SHARE`` of ``total`` rows; no more than so many can."""
+    return rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") * HOT_SHARE > total).select(key)
+
+
+def look_up(rows: DataFrame, key: str, values: DataFrame, hot: DataFrame) -> DataFrame:
+    """``rows`` plus the other columns of ``values``, which has one row per ``key``; null without one.
+
+    Rows whose key is ``hot`` take their values from a broadcast of the hot keys'
+    rows and are spread over all tasks, so that no key gathers in one.
+    """
+    names = [c for c in values.columns if c != key]
+    few = values.join(F.broadcast(hot), key).select(key, F.struct(*names).alias("_hot"))
+    marked = rows.join(F.broadcast(few), key, "left")
+    spread = F.when(F.col("_hot").isNotNull(), F.pmod(F.xxhash64(*rows.columns), F.lit(1 << 16)) + 1)
+    marked = marked.withColumn("_salt", F.coalesce(spread, F.lit(0)))
+    cold = values.select(key, F.lit(0).cast("bigint").alias("_salt"), F.struct(*names).alias("_cold"))
+    found = F.coalesce("_hot", "_cold")
+    return marked.join(cold, [key, "_salt"], "left").select(*rows.columns, *[found[c].alias(c) for c in names])
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(id, cluster_id, size)`` for every id in an edge ``(id_a, id_b)``.
 
     ``cluster_id`` is the smallest id reachable through edges. Each round, a
     vertex takes the smallest label among itself and its neighbours, then
-    jumps to its label's label; rounds stop when no label changes.
+    jumps to its label's label; rounds stop when no label changes. Vertices with
+    very many neighbours and labels of very large groups do not gather in one task.
     """
-    edges = _checkpoint(edges.select("id_a", "id_b"))
-    both = edges.select(F.col("id_a").alias("src"), F.col("id_b").alias("dst")).unionByName(
-        edges.select(F.col("id_b").alias("src"), F.col("id_a").alias("dst"))
-    )
-    both = _checkpoint(both.distinct())
-    labels = both.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("label"))
-    labels = _checkpoint(labels.select(F.col("src").alias("id"), "label"))
+    ways = [F.struct(F.col(a).alias("src"), F.col(b).alias("dst")) for a, b in (("id_a", "id_b"), ("id_b", "id_a"))]
+    both = _checkpoint(edges.select(F.inline(F.array(*ways))).distinct())
+    hubs = _checkpoint(hot_keys(both, "dst", both.count()))
+    labels = both.groupBy("src").agg(F.min("dst").alias("label"))
+    labels = _checkpoint(labels.select(F.col("src").alias("id"), F.least("src", "label").alias("label")))
+    vertices = labels.count()
     while True:
-        neighbour = both.join(labels.withColumnRenamed("id", "dst"), "dst").select(
-            F.col("src").alias("id"), "label"
-        )
-        spread = neighbour.unionByName(labels).groupBy("id").agg(F.min("label").alias("label"))
-        jumped = spread.alias("v").join(
-            spread.select(F.col("id").alias("label"), F.col("label").alias("up")), "label", "left"
-        ).select("id", F.least(F.col("label"), F.coalesce(F.col("up"), F.col("label"))).alias("label"))
-        jumped = _checkpoint(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "id").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
+        own = labels.select(F.col("id").alias("dst"), "label")
+        neighbour = look_up(both, "dst", own, hubs).select(F.col("src").alias("id"), "label")
+        near = _checkpoint(neighbour.unionByName(labels).groupBy("id").agg(F.min("label").alias("label")))
+        up = near.select(F.col("id").alias("label"), F.col("label").alias("up"))
+        jumped = look_up(near, "label", up, hot_keys(near, "label", vertices))
+        jumped = _checkpoint(jumped.select("id", F.col("up").alias("label")))
+        changed = jumped.join(labels.withColumnRenamed("label", "old"), "id").where("label != old").limit(1).count()
         labels = jumped
         if changed == 0:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("id", F.col("label").alias("cluster_id"), "size")
+    sized = look_up(labels, "label", sizes, hot_keys(labels, "label", vertices))
+    return sized.select("id", F.col("label").alias("cluster_id"), "size")
 
 
 def reply_depth(nodes: DataFrame) -> DataFrame:
