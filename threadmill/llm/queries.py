@@ -13,6 +13,7 @@ from threadmill.llm.fingerprints import compare_fingerprints
 from threadmill.llm.html_text import extract_main_text
 from threadmill.llm.jaccard import group_near_duplicates
 from threadmill.llm.language import fit_language, identify_language
+from threadmill.llm.near_vectors import group_near_vectors
 from threadmill.llm.packing import pack_documents
 from threadmill.llm.quality import fit_quality, score_quality
 from threadmill.llm.texts import is_held_out
@@ -99,3 +100,8 @@ def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the tokens of a byte-level and a piece tokenizer line up in every document."""
     docs = read_table(spark, data_dir, "documents")
     return align_tokenizers(docs, tokenizer_path(BYTE_LEVEL_TOKENIZER), tokenizer_path(PIECE_TOKENIZER))
+
+
+def near_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings of one label with a cosine of 0.93 or more."""
+    return group_near_vectors(read_table(spark, data_dir, "embeddings"))
