@@ -34,23 +34,24 @@ SALTS = 16
 _DTYPE = np.float64
 
 
-def unit_vectors(column: pa.Array) -> list[np.ndarray | None]:
-    """Each list as a vector of length one; None for null, empty and zero ones and for
-    those with a null or non-finite component."""
+def finite_vectors(column: pa.Array) -> list[np.ndarray | None]:
+    """Each list as a vector in double precision; None for null ones and for those with a
+    null or non-finite component."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     values = column.values.to_numpy(zero_copy_only=False).astype(_DTYPE)
     offsets, valid = column.offsets.to_numpy(), column.is_valid().to_numpy(zero_copy_only=False)
-    out: list[np.ndarray | None] = []
-    for first, last, ok in zip(offsets[:-1], offsets[1:], valid):
-        vector = values[first:last]
-        most = np.abs(vector).max(initial=0.0) if ok else 0.0
-        if not 0 < most < np.inf:  # a NaN fails too
-            out.append(None)
-            continue
-        vector = vector / most + 0.0  # no overflow when squared, no negative zero
-        out.append(vector / np.sqrt(vector @ vector))
-    return out
+    rows = [values[first:last] if ok else None for first, last, ok in zip(offsets[:-1], offsets[1:], valid)]
+    return [None if row is None or not np.isfinite(row).all() else row for row in rows]
+
+
+def _unit(vector: np.ndarray | None) -> np.ndarray | None:
+    """``vector`` at length one, or None if it has no direction."""
+    most = 0 if vector is None else np.abs(vector).max(initial=0.0)
+    if not most:
+        return None
+    vector = vector / most + 0.0  # no overflow when squared, no negative zero
+    return vector / np.sqrt(vector @ vector)
 
 
 def _cards(vectors: DataFrame) -> DataFrame:
@@ -58,7 +59,7 @@ def _cards(vectors: DataFrame) -> DataFrame:
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = unit_vectors(batch.column("embedding"))
+            found = map(_unit, finite_vectors(batch.column("embedding")))
             labels = batch.column("label").to_pylist()
             found = [v if label is not None else None for v, label in zip(found, labels)]
             yield pa.RecordBatch.from_arrays(
