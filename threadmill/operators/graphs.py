@@ -2,7 +2,7 @@
 
 Both follow pointers with joins, doubling the distance covered each round, so
 they finish in a number of rounds logarithmic in the longest chain. Each
-round's state is checkpointed to the shared folder, which cuts the lineage and
+round's state is stored in the shared folder, which cuts the lineage and
 lets a lost executor's work be recomputed from the last round only.
 """
 
@@ -11,36 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.session import shared_dir
+from threadmill.operators.skew import hot_keys, look_up
+from threadmill.session import run_dir
 
 
-HOT_SHARE = 1024  # a key that holds more than one row in so many is looked up by broadcast
+def _kept(df: DataFrame) -> DataFrame:
+    """``df`` stored in the shared folder and read back.
 
-
-def _checkpoint(df: DataFrame) -> DataFrame:
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
-def hot_keys(rows: DataFrame, key: str, total: int) -> DataFrame:
-    """The keys that hold more than one in ``HOT_SHARE`` of ``total`` rows; no more than so many can."""
-    return rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") * HOT_SHARE > total).select(key)
-
-
-def look_up(rows: DataFrame, key: str, values: DataFrame, hot: DataFrame) -> DataFrame:
-    """``rows`` plus the other columns of ``values``, which has one row per ``key``; null without one.
-
-    Rows whose key is ``hot`` take their values from a broadcast of the hot keys'
-    rows and are spread over all tasks, so that no key gathers in one.
+    Unlike a checkpoint this also forgets what the optimiser had inferred about the
+    columns, which would grow from round to round.
     """
-    names = [c for c in values.columns if c != key]
-    few = values.join(F.broadcast(hot), key).select(key, F.struct(*names).alias("_hot"))
-    marked = rows.join(F.broadcast(few), key, "left")
-    spread = F.when(F.col("_hot").isNotNull(), F.pmod(F.xxhash64(*rows.columns), F.lit(1 << 16)) + 1)
-    marked = marked.withColumn("_salt", F.coalesce(spread, F.lit(0)))
-    cold = values.select(key, F.lit(0).cast("bigint").alias("_salt"), F.struct(*names).alias("_cold"))
-    found = F.coalesce("_hot", "_cold")
-    return marked.join(cold, [key, "_salt"], "left").select(*rows.columns, *[found[c].alias(c) for c in names])
+    path = run_dir(df.sparkSession, "graph_rounds")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -52,18 +35,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     very many neighbours and labels of very large groups do not gather in one task.
     """
     ways = [F.struct(F.col(a).alias("src"), F.col(b).alias("dst")) for a, b in (("id_a", "id_b"), ("id_b", "id_a"))]
-    both = _checkpoint(edges.select(F.inline(F.array(*ways))).distinct())
-    hubs = _checkpoint(hot_keys(both, "dst", both.count()))
+    both = _kept(edges.select(F.inline(F.array(*ways))).distinct())
+    hubs = _kept(hot_keys(both, "dst", both.count()))
     labels = both.groupBy("src").agg(F.min("dst").alias("label"))
-    labels = _checkpoint(labels.select(F.col("src").alias("id"), F.least("src", "label").alias("label")))
+    labels = _kept(labels.select(F.col("src").alias("id"), F.least("src", "label").alias("label")))
     vertices = labels.count()
     while True:
         own = labels.select(F.col("id").alias("dst"), "label")
         neighbour = look_up(both, "dst", own, hubs).select(F.col("src").alias("id"), "label")
-        near = _checkpoint(neighbour.unionByName(labels).groupBy("id").agg(F.min("label").alias("label")))
+        near = _kept(neighbour.unionByName(labels).groupBy("id").agg(F.min("label").alias("label")))
         up = near.select(F.col("id").alias("label"), F.col("label").alias("up"))
         jumped = look_up(near, "label", up, hot_keys(near, "label", vertices))
-        jumped = _checkpoint(jumped.select("id", F.col("up").alias("label")))
+        jumped = _kept(jumped.select("id", F.col("up").alias("label")))
         changed = jumped.join(labels.withColumnRenamed("label", "old"), "id").where("label != old").limit(1).count()
         labels = jumped
         if changed == 0:
@@ -101,7 +84,7 @@ def reply_depth(nodes: DataFrame) -> DataFrame:
         F.when(F.col("_known").isNotNull(), F.col("parent_id")).alias("anc"),
         F.when(F.col("_known").isNotNull(), F.lit(1).cast("bigint")).alias("dist"),
     )
-    state = _checkpoint(start)
+    state = _kept(start)
     left = state.where(~F.col("done")).count()
     while left:
         up = state.select(
@@ -125,7 +108,7 @@ def reply_depth(nodes: DataFrame) -> DataFrame:
             F.when(~resolved, F.col("u_anc")).alias("anc"),
             F.when(~resolved, F.col("dist") + F.col("u_dist")).alias("dist"),
         )
-        state = _checkpoint(state.where(F.col("done")).unionByName(advanced))
+        state = _kept(state.where(F.col("done")).unionByName(advanced))
         before, left = left, state.where(~F.col("done")).count()
         if left == before:  # every round resolves the nodes nearest to a root, so only cycles are left
             break
@@ -137,3 +120,47 @@ def reply_depth(nodes: DataFrame) -> DataFrame:
         F.when(F.col("done"), F.col("root_id")).alias("root_id"),
         F.when(F.col("done"), F.col("broken")).otherwise(F.lit(True)).alias("broken"),
     )
+
+
+def totals_below(nodes: DataFrame, weights: list[str]) -> DataFrame:
+    """Per node, its children and the sums of ``weights`` over all nodes below it.
+
+    ``nodes`` has ``id`` (unique), ``parent_id`` and the weight columns. Returns
+    ``id, children, below`` (the number of nodes below) and a column per weight, for
+    every id that something points at; ``below`` and the weights are null on a cycle.
+
+    In round k every node points at its ancestor 2**k steps up and carries the totals
+    of the 2**k levels that start with itself. Passing them up and doubling the pointers
+    takes as many rounds as the longest chain has binary digits. Ancestors that are
+    still pointed at when their number stops falling lie on cycles.
+    """
+    sums = ["below", *weights]
+    start = nodes.where(F.col("parent_id").isNotNull())
+    state = _kept(start.select("id", F.col("parent_id").alias("up"), F.lit(1).cast("bigint").alias("below"), *weights))
+    gains: list[DataFrame] = []
+    before = None
+    while True:
+        gain = _kept(state.groupBy("up").agg(*[F.sum(c).cast("bigint").alias(c) for c in sums]))
+        reached = gain.count()
+        if not reached or reached == before:
+            break
+        gains.append(gain)
+        before = reached
+        above = state.select(F.col("id").alias("up"), F.col("up").alias("next"))
+        moved = look_up(state, "up", above, hot_keys(state, "up", state.count())).where(F.col("next").isNotNull())
+        own = gain.select(F.col("up").alias("id"), *[F.col(c).alias(f"_{c}") for c in sums])
+        state = _kept(
+            moved.join(own, "id", "left").select(
+                "id", F.col("next").alias("up"), *[(F.col(c) + F.coalesce(f"_{c}", F.lit(0))).alias(c) for c in sums]
+            )
+        )
+    if not gains:
+        return gain.select(F.col("up").alias("id"), F.col("below").alias("children"), *sums)
+    total = gains[0].withColumn("children", F.col("below"))
+    for more in gains[1:]:
+        total = total.unionByName(more, allowMissingColumns=True)
+    total = total.groupBy("up").agg(F.max("children").alias("children"), *[F.sum(c).alias(c) for c in sums])
+    on_cycle = gain.select("up", F.lit(True).alias("_cycle"))
+    return total.join(on_cycle, "up", "left").select(
+        F.col("up").alias("id"), "children", *[F.when(F.col("_cycle").isNull(), F.col(c)).alias(c) for c in sums]
+    )

@@ -35,6 +35,7 @@ EXPORT_MAX_DISTANCE = 0.05
 VOCABULARY_CAP = 262_144
 SIGNATURE_HASHES = 10
 SIGNATURE_SEED = 1
+COMMON_TOKENS = 65_536
 LSH_BANDS = 16
 LSH_ROWS = 8
 LSH_SEED = 7
@@ -102,25 +103,33 @@ def minhash_signatures(
 # Token sets
 
 
+def keyed_token_sets(rows: DataFrame, *more: str) -> DataFrame:
+    """``set_id, id, tokens`` and the columns ``more`` of each row with tokens.
+
+    ``tokens`` are sorted and distinct, and ``set_id`` is the MD5 of the space-joined
+    set; tokens hold no white space, so the join is unambiguous. The result is stored,
+    since sets, members and every join after them read it.
+    """
+    keyed = rows.select("id", *more, F.array_sort(F.array_distinct(tokens(F.col("text")))).alias("tokens"))
+    keyed = keyed.where(F.size("tokens") > 0)
+    return checkpointed(keyed.select(F.unhex(F.md5(F.concat_ws(" ", "tokens"))).alias("set_id"), "id", "tokens", *more))
+
+
+def distinct_sets(keyed: DataFrame) -> DataFrame:
+    """``set_id, tokens, size``, each set once."""
+    sets = keyed.groupBy("set_id").agg(F.first("tokens").alias("tokens"))
+    return sets.select("set_id", "tokens", F.size("tokens").alias("size"))
+
+
 def token_sets(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Distinct token sets and their members.
 
     ``rows`` has ``id`` and ``text``. Returns ``sets(set_id, tokens, size)``
     with sorted distinct tokens, and ``members(set_id, id)``. Rows without
-    tokens are left out. ``set_id`` is the MD5 of the space-joined sorted set;
-    tokens hold no white space, so the join is unambiguous.
+    tokens are left out.
     """
-    keyed = rows.select(
-        "id", F.array_sort(F.array_distinct(tokens(F.col("text")))).alias("tokens")
-    ).where(F.size("tokens") > 0)
-    keyed = keyed.select("id", "tokens", F.unhex(F.md5(F.concat_ws(" ", "tokens"))).alias("set_id"))
-    # Both outputs, and every join after them, read this table: write it once.
-    keyed = checkpointed(keyed)
-    sets = keyed.groupBy("set_id").agg(F.first("tokens").alias("tokens")).select(
-        "set_id", "tokens", F.size("tokens").alias("size")
-    )
-    members = keyed.select("set_id", "id").distinct()
-    return checkpointed(sets), checkpointed(members)
+    keyed = keyed_token_sets(rows)
+    return checkpointed(distinct_sets(keyed)), checkpointed(keyed.select("set_id", "id").distinct())
 
 
 def _threshold(max_distance: float) -> Fraction:
@@ -146,10 +155,11 @@ def _length_ok(size_a: Column, size_b: Column, d: Fraction) -> Column:
     return F.lit(t.denominator) * lo > F.lit(t.numerator) * hi
 
 
-def _verify(candidates: DataFrame, sets: DataFrame, d: Fraction) -> DataFrame:
-    """Exact distance of candidate set pairs ``(set_a, set_b)``; keeps those below ``d``."""
-    a = sets.select(F.col("set_id").alias("set_a"), F.col("tokens").alias("ta"), F.col("size").alias("sa"))
-    b = sets.select(F.col("set_id").alias("set_b"), F.col("tokens").alias("tb"), F.col("size").alias("sb"))
+def verified(candidates: DataFrame, sets_a: DataFrame, sets_b: DataFrame, max_distance: float) -> DataFrame:
+    """Exact distance of candidate set pairs ``(set_a, set_b)``; keeps those below ``max_distance``."""
+    d = _threshold(max_distance)
+    a = sets_a.select(F.col("set_id").alias("set_a"), F.col("tokens").alias("ta"), F.col("size").alias("sa"))
+    b = sets_b.select(F.col("set_id").alias("set_b"), F.col("tokens").alias("tb"), F.col("size").alias("sb"))
     joined = candidates.join(a, "set_a").join(b, "set_b")
     inter = F.size(F.array_intersect("ta", "tb"))
     scored = joined.select("set_a", "set_b", inter.alias("inter"), (F.col("sa") + F.col("sb") - inter).alias("union"))
@@ -168,12 +178,16 @@ def _exploded(sets: DataFrame, d: Fraction) -> DataFrame:
     return long_enough.select("set_id", "size", F.explode("tokens").alias("token"))
 
 
-def _prefix_candidates(sets: DataFrame, d: Fraction) -> DataFrame:
+def _prefix_candidates(sets: DataFrame, max_distance: float) -> DataFrame:
+    d = _threshold(max_distance)
     t = 1 - d
-    exploded = _exploded(sets, d)
-    frequency = exploded.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
-    ordered = exploded.join(frequency, "token")
-    rank = F.row_number().over(Window.partitionBy("set_id").orderBy(F.col("df"), F.col("token")))
+    # Rare tokens first, in their own order, then the commonest by frequency. Only those
+    # are counted apart, a fixed number of 16 bytes each, so common words are no hot keys.
+    exploded = _exploded(sets, d).withColumn("_hash", F.xxhash64("token"))
+    common = exploded.groupBy("_hash").agg(F.count(F.lit(1)).alias("df"))
+    common = common.orderBy(F.desc("df"), "_hash").limit(COMMON_TOKENS)
+    ordered = exploded.join(F.broadcast(common), "_hash", "left").drop("_hash")
+    rank = F.row_number().over(Window.partitionBy("set_id").orderBy(F.coalesce("df", F.lit(0)), "token"))
     # |A| - floor(t |A|) in exact integer arithmetic.
     prefix_len = F.col("size") - F.expr(f"(size * {t.numerator}) div {t.denominator}")
     prefix = ordered.withColumn("_r", rank).where(F.col("_r") <= prefix_len).select("set_id", "size", "token")
@@ -183,8 +197,11 @@ def _prefix_candidates(sets: DataFrame, d: Fraction) -> DataFrame:
     return pairs.select("set_a", "set_b").distinct()
 
 
-def _lsh_candidates(sets: DataFrame, d: Fraction, bands: int, rows: int, seed: int) -> DataFrame:
-    exploded = _exploded(sets, d)
+def min_hash_bands(
+    sets: DataFrame, max_distance: float, bands: int = LSH_BANDS, rows: int = LSH_ROWS, seed: int = LSH_SEED
+) -> DataFrame:
+    """``set_id, band, key``: one key per band of ``rows`` min-hashes, for sets long enough to match another."""
+    exploded = _exploded(sets, _threshold(max_distance))
     k = bands * rows
     mins = exploded.groupBy("set_id").agg(*[F.min(_hash(seed, i, F.col("token"))).alias(f"m{i}") for i in range(k)])
     band_keys = F.array(
@@ -193,28 +210,30 @@ def _lsh_candidates(sets: DataFrame, d: Fraction, bands: int, rows: int, seed: i
             for b in range(bands)
         ]
     )
-    buckets = mins.select("set_id", F.inline(band_keys))
-    a = buckets.select(F.col("set_id").alias("set_a"), "band", "key")
-    b = buckets.select(F.col("set_id").alias("set_b"), "band", "key")
-    return a.join(b, ["band", "key"]).where(F.col("set_a") < F.col("set_b")).select("set_a", "set_b").distinct()
-
-
-def _expand(set_pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """Set pairs to id pairs (a < b), plus distance-0 pairs inside each set;
-    the smallest distance per id pair."""
-    ma = members.select(F.col("set_id").alias("set_a"), F.col("id").alias("ia"))
-    mb = members.select(F.col("set_id").alias("set_b"), F.col("id").alias("ib"))
-    across = set_pairs.join(ma, "set_a").join(mb, "set_b").where(F.col("ia") != F.col("ib"))
-    across = across.select(
-        F.least("ia", "ib").alias("id_a"), F.greatest("ia", "ib").alias("id_b"), "distance"
-    )
-    inside = (
-        members.alias("x")
-        .join(members.alias("y"), "set_id")
-        .where(F.col("x.id") < F.col("y.id"))
-        .select(F.col("x.id").alias("id_a"), F.col("y.id").alias("id_b"), F.lit(0.0).alias("distance"))
+    return mins.select("set_id", F.inline(band_keys))
+
+
+def sharing_bands(left: DataFrame, right: DataFrame) -> DataFrame:
+    """``(set_a, set_b)``: different sets of ``left`` and ``right`` that agree on a band."""
+    a = left.select(F.col("set_id").alias("set_a"), "band", "key")
+    b = right.select(F.col("set_id").alias("set_b"), "band", "key")
+    return a.join(b, ["band", "key"]).where(F.col("set_a") != F.col("set_b")).select("set_a", "set_b").distinct()
+
+
+def id_pairs(set_pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
+    """``id_a, id_b, distance`` (a < b, the smallest distance) of the ids in ``left`` and ``right``.
+
+    ``set_pairs`` lead from sets of ``left`` to sets of ``right``, both ``(set_id, id)``;
+    ids with the same set are at distance 0.
+    """
+    a = left.select(F.col("set_id").alias("set_a"), F.col("id").alias("ia"))
+    b = right.select(F.col("set_id").alias("set_b"), F.col("id").alias("ib"))
+    across = set_pairs.select("set_a", "set_b", "distance").join(a, "set_a").join(b, "set_b").select("ia", "ib", "distance")
+    inside = a.join(b, F.col("set_a") == F.col("set_b")).select("ia", "ib", F.lit(0.0).alias("distance"))
+    pairs = across.unionByName(inside).where("ia != ib")
+    return pairs.groupBy(F.least("ia", "ib").alias("id_a"), F.greatest("ia", "ib").alias("id_b")).agg(
+        F.min("distance").alias("distance")
     )
-    return across.unionByName(inside).groupBy("id_a", "id_b").agg(F.min("distance").alias("distance"))
 
 
 def near_duplicate_pairs(rows: DataFrame, max_distance: float = DEFAULT_MAX_DISTANCE) -> DataFrame:
@@ -223,9 +242,8 @@ def near_duplicate_pairs(rows: DataFrame, max_distance: float = DEFAULT_MAX_DIST
     ``rows`` needs ``id`` and ``text``. Equal ids never pair; rows without
     tokens never pair.
     """
-    d = _threshold(max_distance)
     sets, members = token_sets(rows)
-    return _expand(_verify(_prefix_candidates(sets, d), sets, d), members)
+    return id_pairs(verified(_prefix_candidates(sets, max_distance), sets, sets, max_distance), members, members)
 
 
 def near_duplicate_links(rows: DataFrame, max_distance: float = DEFAULT_MAX_DISTANCE) -> DataFrame:
@@ -235,9 +253,8 @@ def near_duplicate_links(rows: DataFrame, max_distance: float = DEFAULT_MAX_DIST
     through their smallest ids. A thousand copies of a text then cost a thousand
     rows, not half a million pairs.
     """
-    d = _threshold(max_distance)
     sets, members = token_sets(rows)
-    set_pairs = _verify(_prefix_candidates(sets, d), sets, d)
+    set_pairs = verified(_prefix_candidates(sets, max_distance), sets, sets, max_distance)
     first = members.groupBy("set_id").agg(F.min("id").alias("first"))
     inside = first.join(members, "set_id").select("first", F.col("id").alias("other"))
     across = set_pairs.join(first.withColumnRenamed("set_id", "set_a"), "set_a").join(
@@ -260,10 +277,10 @@ def near_duplicate_pairs_approx(
     probability (1 - s**rows_per_band) ** bands: about 1e-4 at s = 0.9 with
     the defaults. Identical sets collapse into one and are never missed.
     """
-    d = _threshold(max_distance)
     sets, members = token_sets(rows)
-    set_pairs = _verify(_lsh_candidates(sets, d, bands, rows_per_band, seed), sets, d)
-    return _expand(set_pairs, members)
+    keys = checkpointed(min_hash_bands(sets, max_distance, bands, rows_per_band, seed))
+    candidates = sharing_bands(keys, keys).where("set_a < set_b")
+    return id_pairs(verified(candidates, sets, sets, max_distance), members, members)
 
 
 def near_duplicate_ids(pairs: DataFrame) -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.functions import markup
-from threadmill.operators import audit, dedup, filters, graphs, neardup, sampling, spoiler_data, stats, versions
-from threadmill.plans import collect, export, inputs, refresh
+from threadmill.operators import audit, dedup, filters, graphs, neardup, passages, sampling, spoiler_data, stats, versions
+from threadmill.plans import collect, export, inputs, near_index, refresh
 from threadmill.session import run_dir, stored
 from threadmill.sources import dumps, sinks
 
@@ -140,6 +140,20 @@ def near_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return graphs.connected_components(_links(inputs.deduplicated(spark, data_dir)))
 
 
+def near_duplicates_of_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near duplicates of the comments in files missing from the ingest log, matched against the stored ones."""
+    dump = inputs.comment_dump(spark, data_dir)
+    logged = inputs.ingest_log(spark, data_dir).where("kind = 'comments'")
+    root = run_dir(spark, "near_duplicates_of_new_files")
+    near_index.match_new_files(dump.join(logged, "dump_file", "left_semi"), root)
+    return near_index.match_new_files(dump, root)
+
+
+def copied_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Comments that share long passages, with the comment that had each first."""
+    return passages.copied_passages(inputs.deduplicated(spark, data_dir))
+
+
 # -- filters ------------------------------------------------------------------
 
 
@@ -352,6 +366,20 @@ def thread_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     return graphs.reply_depth(latest.select("id", F.col("parent_comment_id").alias("parent_id"), "post_id"))
 
 
+def thread_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replies, all comments and all spoilers below each comment."""
+    latest = latest_comment_versions(spark, data_dir)
+    spoiler = F.col("contains_spoiler").cast("bigint").alias("spoilers_below")
+    nodes = latest.select("id", F.col("parent_comment_id").alias("parent_id"), spoiler)
+    totals = graphs.totals_below(nodes, ["spoilers_below"])
+    # A comment without replies has no totals; one on a cycle has some, but null.
+    found = F.col("children").isNotNull()
+    return latest.select("id", "post_id").join(totals, "id", "left").select(
+        "id", "post_id", F.coalesce("children", F.lit(0)).cast("bigint").alias("replies"),
+        *[F.when(found, F.col(c)).otherwise(0).cast("bigint").alias(c) for c in ("below", "spoilers_below")],
+    )
+
+
 # -- datasets around spoilers ------------------------------------------------------
 
 

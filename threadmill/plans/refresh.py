@@ -24,7 +24,7 @@ LOG_SCHEMA = "dump_file string, batch string, number int"
 CHANGE_SCHEMA = "dump_file string, line_no bigint, id bigint, change string"
 
 
-class _Refresh:
+class Refresh:
     """The files one refresh takes and the batches that earlier ones committed."""
 
     def __init__(self, dump: DataFrame, root: str):
@@ -45,7 +45,7 @@ class _Refresh:
         self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/log")
 
 
-def _committed(spark: SparkSession, root: str, batches: list[str], name: str, schema: str) -> DataFrame:
+def committed(spark: SparkSession, root: str, batches: list[str], name: str, schema: str) -> DataFrame:
     """``name`` as all ``batches`` wrote it."""
     if not batches:
         return spark.createDataFrame([], schema)
@@ -54,7 +54,7 @@ def _committed(spark: SparkSession, root: str, batches: list[str], name: str, sc
 
 def _stored_comments(spark: SparkSession, root: str, batches: list[str]) -> DataFrame:
     columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.COMMENT_SCHEMA)
-    return _committed(spark, root, batches, "comments", f"{columns}, digest binary")
+    return committed(spark, root, batches, "comments", f"{columns}, digest binary")
 
 
 def refresh_deduplicated(dump: DataFrame, root: str) -> DataFrame:
@@ -65,7 +65,7 @@ def refresh_deduplicated(dump: DataFrame, root: str) -> DataFrame:
     with a row whose text does. Only texts that occur in new files are counted
     again. Without new files nothing changes.
     """
-    run = _Refresh(dump, root)
+    run = Refresh(dump, root)
     spark = run.spark
     if not run.files:
         return spark.createDataFrame([], CHANGE_SCHEMA)
@@ -78,7 +78,7 @@ def refresh_deduplicated(dump: DataFrame, root: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("rows"))
         .where("rows > 1")
     )
-    before = _committed(spark, root, run.batches, "dropped_ids", "id bigint")
+    before = committed(spark, root, run.batches, "dropped_ids", "id bigint")
     dropped = keys.join(repeated, "digest", "left_semi").select("id").distinct().join(before, "id", "left_anti")
     dropped = run.write(dropped, "dropped_ids")
     removed = old.join(dropped, "id", "left_semi").withColumn("change", F.lit("removed"))
@@ -93,7 +93,7 @@ def deduplicated_comments(spark: SparkSession, root: str) -> DataFrame:
     """The deduplicated comments stored under ``root``, as of the last refresh."""
     log = read_if_present(spark, f"{root}/log", LOG_SCHEMA)
     batches = [r["batch"] for r in log.select("batch").distinct().collect()]
-    dropped = _committed(spark, root, batches, "dropped_ids", "id bigint")
+    dropped = committed(spark, root, batches, "dropped_ids", "id bigint")
     return _stored_comments(spark, root, batches).join(dropped, "id", "left_anti").select(*schemas.COMMENT_COLUMNS)
 
 
@@ -103,7 +103,7 @@ def refresh_latest_versions(dump: DataFrame, root: str) -> DataFrame:
     Returns the table, one row per id. A file counts once, however often it is
     offered.
     """
-    run = _Refresh(dump, root)
+    run = Refresh(dump, root)
     newest = f"{root}/{run.batches[-1]}/comments_by_id" if run.batches else None
     stored = run.spark.read.parquet(newest) if newest else None
     if stored is not None and not run.files:
