@@ -23,6 +23,7 @@ import json
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -101,7 +102,7 @@ def _id_strings(ids: int) -> np.ndarray:
 
 
 def _flat(ids: list[list[int]]) -> np.ndarray:
-    return np.fromiter((i for row in ids for i in row), np.int64, sum(map(len, ids)))
+    return np.fromiter(chain.from_iterable(ids), np.int64, sum(map(len, ids)))
 
 
 class Aligned:
@@ -125,7 +126,8 @@ class Aligned:
         a_flat, b_flat = _flat(a_ids), _flat(b_ids)
         a_ends, b_ends = np.cumsum(a.lengths[a_flat]), np.cumsum(b.lengths[b_flat])
         # Every stretch between two ends lies in one token of each side: a link.
-        ends = np.union1d(a_ends, b_ends)
+        ends = np.sort(np.concatenate([a_ends, b_ends]), kind="stable")  # merges the two sorted runs
+        ends = ends[np.append(True, ends[1:] != ends[:-1])]
         at_a, at_b = np.searchsorted(a_ends, ends), np.searchsorted(b_ends, ends)
         common = ends[(a_ends[at_a] == ends) & (b_ends[at_b] == ends)]
         doc_ends = a_ends[np.cumsum(self.n_a[found]) - 1]
