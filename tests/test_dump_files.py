@@ -6,6 +6,8 @@ import bz2
 import gzip
 import json
 
+import pytest
+
 from threadmill.plans import collect
 from threadmill.sources.dump_files import read_dump_files
 from threadmill.streaming import ingest
@@ -83,3 +85,18 @@ def test_ingest_survives_a_stop_between_storing_and_logging(spark, tmp_path, mon
     }
     assert sorted(r["text"] for r in ingest.accepted_rows(spark, out, "comments").collect()) == ["text 1", "text 2", "text 4", "text 4"]
     assert ingest.rejected_rows(spark, out).count() == 2
+
+
+@pytest.mark.parametrize("names", [[], ["comments-2018-01-000.jsonl"]])
+def test_ingest_without_new_files_gives_empty_tables(spark, tmp_path, names):
+    (tmp_path / "landing").mkdir()
+    for name in names:
+        write(tmp_path / "landing", name, [comment(1)])
+    log = spark.createDataFrame([(n, "comments") for n in names], "dump_file string, kind string")
+    for _ in range(2):
+        out = ingest.ingest_dump_files(spark, str(tmp_path / "landing"), "comments", str(tmp_path / "out"), log)
+        for rows in (ingest.accepted_rows(spark, out, "comments"), ingest.rejected_rows(spark, out), ingest.ingested_files(spark, out)):
+            assert rows.columns and rows.collect() == []
+    write(tmp_path / "landing", "comments-2018-02-000.jsonl", [comment(2)])
+    out = ingest.ingest_dump_files(spark, str(tmp_path / "landing"), "comments", str(tmp_path / "out"), log)
+    assert [r["text"] for r in ingest.accepted_rows(spark, out, "comments").collect()] == ["text 2"]

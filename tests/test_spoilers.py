@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -142,3 +144,22 @@ def test_phrases_of_any_length_are_found(spark):
     pool = spark.createDataFrame([("g", i, i, t, False) for i, t in enumerate(texts)], schema)
     found = {r["id"]: (r["phrases"], r["longest"]) for r in spoiler_data.unmarked_spoilers(pool, comments).collect()}
     assert found == {0: (1, 3), 1: (4, 60), 2: (3, 50)}
+
+
+@pytest.mark.parametrize("text, expected", [
+    (">!if a <b and b> c then he dies!<", "if a <b and b> c then he dies"),
+    (">!x <i think she leaves> y!<", "x <i think she leaves> y"),
+    ("<b class='x'>bold</b><br/> <A HREF=http://x>link</A>", "bold link"),
+    ("\n \n\tfirst\n\n", "first"),
+    ('`a*b*c` [l*i*nk](/x_y_z) [t*o*p](/s "h*i*d [a](b)")', "a*b*c link hid [a](b)"),
+])
+def test_plain_text_loses_tags_but_no_words(spark, text, expected):
+    assert convert(spark, text, "plain", "document") == expected
+
+
+def test_long_comments_convert_in_linear_time(spark):
+    texts = ["*" * 55_000, "plain words, _marked_ or not; " * 1_800, "[a](b) `c*` " * 4_500, ">!a [b](c)!< " * 4_200, "**a ~~b ^(" * 5_500]
+    df = spark.createDataFrame([(t,) for t in texts], "text string").repartition(1)
+    start = time.monotonic()
+    df.select(markup.convert_text(F.col("text"))).collect()
+    assert time.monotonic() - start < 20  # the stars alone took twice as long in quadratic time

@@ -15,7 +15,7 @@ every tag in the output is one the renderer wrote.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,6 +28,7 @@ from threadmill.functions.spoilers import SPAN_PATTERN
 _OPEN, _END, _CLOSE, _LINK, _LINK_CLOSE, _CODE = "\u0001", "\u0002", "\u0003", "\u0004", "\u0005", "\u0006"
 # What stands for inline marks inside literal text until the inline rules are done.
 _SHIELDED = {"*": "\u000e", "_": "\u000f", "~": "\u0010", "`": "\u0011", "^": "\u0012", "[": "\u0013"}
+_PLACEHOLDERS = "\u0001-\u0006"
 _PRIVATE = "[\u0001-\u0006\u000e-\u0013]"
 
 TEXT_MODES = ("plain", "html")
@@ -50,11 +51,25 @@ def escape_html(s: Column) -> Column:
     return _sub(s, '"', "&quot;")
 
 
+def _in_pieces(s: Column, cuts: str, work: Callable[[Column], Column]) -> Column:
+    """``s`` cut where ``cuts`` matches, with ``work`` applied to every piece."""
+    return F.array_join(F.transform(F.split(s, cuts, -1), work), "")
+
+
 def _shield_literals(s: Column) -> Column:
     """Hide inline marks in topics, link targets and code from the inline rules."""
-    for mark, shield in _SHIELDED.items():
-        s = _sub(s, rf"{re.escape(mark)}(?=[^\u0001-\u0006\n]*+{_END})", shield)
-    return s
+    marks, shields = "".join(_SHIELDED), "".join(_SHIELDED.values())
+    literal = f"^[{_OPEN}{_LINK}{_CODE}]"
+    return _in_pieces(s, f"(?=[{_PLACEHOLDERS}])", lambda p: F.when(p.rlike(literal), F.translate(p, marks, shields)).otherwise(p))
+
+
+def _mark_links(s: Column) -> Column:
+    """Links to placeholders, except inside hidden texts, so that no hidden word is lost."""
+    link = rf"\[([^\[\]\n]*)\]\(([^()\s{_PLACEHOLDERS}]+)\)"
+    marked = f"{_LINK}$2{_END}$1{_LINK_CLOSE}"
+    return _in_pieces(
+        s, f"(?={_OPEN})|(?<={_CLOSE})", lambda p: F.when(p.startswith(_OPEN), p).otherwise(_sub(p, link, marked))
+    )
 
 
 def unescape_html(s: Column) -> Column:
@@ -83,10 +98,8 @@ def render_markup(text: Column) -> Column:
     s = _sub(s, r"(?m)^[ \t]*(?:[*+-]|\d{1,9}[.)])[ \t]+(.+)$", "<li>$1</li>")
     s = _sub(s, r"(?m)(?<!</li>\n)^<li>", "<ul><li>")
     s = _sub(s, r"(?m)</li>$(?!\n<li>)", "</li></ul>")
-    # Code and links; a link inside a hidden text stays as written, so that no hidden word is lost.
     s = _shield_literals(_sub(s, r"`([^`\n\u0001-\u0003]+)`", f"{_CODE}$1{_END}"))
-    link = rf"\[([^\[\]\n]*)\]\(([^()\s\u0001-\u0006]+)\)(?![^{_OPEN}{_CLOSE}]*+{_CLOSE})"
-    s = _shield_literals(_sub(s, link, f"{_LINK}$2{_END}$1{_LINK_CLOSE}"))
+    s = _shield_literals(_mark_links(s))
     # Other inline elements.
     s = _sub(s, r"\*\*(?=\S)([^\n]+?)\*\*", "<strong>$1</strong>")
     s = _sub(s, r"(?<![A-Za-z0-9_])__(?=\S)([^\n]+?)__(?![A-Za-z0-9_])", "<strong>$1</strong>")
@@ -96,7 +109,7 @@ def render_markup(text: Column) -> Column:
     s = _sub(s, r"\^\(([^()\n]*)\)", "<sup>$1</sup>")
     s = _sub(s, r"\^([^\s^<]+)", "<sup>$1</sup>")
     # Paragraphs: blank lines separate them; block elements are not wrapped.
-    s = F.trim(s)
+    s = F.trim(s, F.lit(" \t\n"))
     s = _sub(s, r"\n[ \t]*\n[ \t\n]*", "</p>\n<p>")
     s = F.concat(F.lit("<p>"), s, F.lit("</p>"))
     s = _sub(s, r"<p>(<(?:h[1-6]|blockquote|ul)>)", "$1")
@@ -184,8 +197,13 @@ def convert_text(text: Column, text_mode: str = "plain", classify: str = "docume
 
 
 def _plain(s: Column) -> Column:
-    """Decoded text without the tags that the source itself spelled out."""
-    return strip_tags(unescape_html(s), drop=_TYPED_TAGS, remove_others=False)
+    """Decoded text without the tags that the source itself spelled out.
+
+    Such a tag has a known name and nothing but attributes with values; ``a <b and b> c``
+    holds none.
+    """
+    attribute = r"""\s+[A-Za-z-]++\s*+=\s*+(?:"[^"<>]*+"|'[^'<>]*+'|[^\s"'<>]++)"""
+    return _sub(unescape_html(s), rf"(?i)</?{_names_alternation(_TYPED_TAGS)}(?:{attribute})*+\s*+/?>", "")
 
 
 def convert_rendered(html: Column, text_mode: str = "plain", classify: str = "document") -> Column:
