@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -45,15 +46,29 @@ BLOCKS = frozenset(
     td tfoot th thead tr ul""".split()
 )
 # Elements that hold other blocks; the rest may be left open.
-HOLDERS = BLOCKS - set("body button dd dt h1 h2 h3 h4 h5 h6 hr html li option p td th tr".split())
+HOLDERS = BLOCKS - set("body dd dt h1 h2 h3 h4 h5 h6 hr html li option p td th tr".split())
 FURNITURE = frozenset("aside button footer form menu nav".split())
-# Words in a class or id that mark menus, notices, adverts and readers' comments.
-MARKED = re.compile(
-    r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*?(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|"
-    r"cookies?|disclaimer|disqus|footer|menu|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo\w*|"
-    r"related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?![a-z])",
-    re.I,
+# Names of classes, ids and roles for menus, notices, adverts and readers' comments, whole or as the
+# last part of a name; those of comments also as the first.
+MARKS = frozenset(
+    """ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment commentlist comments
+    complementary consent contentinfo cookie cookies disclaimer disqus footer menu nav navbar navigation newsletter notice
+    notices pagination popup promo promotion related replies share sharing sidebar social sponsor sponsored subscribe
+    widget""".split()
 )
+LEADING_MARKS = frozenset("ad advert comment comments cookie".split())
+UNMARKED = frozenset("has hide no not with without".split())  # what a name with these first says about the page
+NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+
+
+def is_marked(attributes: str) -> bool:
+    """Whether an element's class, id or role names a menu, notice, advert or comments."""
+    for groups in NAMES.findall(attributes):
+        for name in "".join(groups).lower().split():
+            parts = re.split(r"[-_]+", name)
+            if parts[0] not in UNMARKED and (parts[-1] in MARKS or parts[0] in LEADING_MARKS):
+                return True
+    return False
 
 
 @dataclass
@@ -63,7 +78,7 @@ class Block:
     text: str
     linked: int  # characters inside links
     main: tuple[int, ...]  # numbers of the article and main elements around it, innermost last
-    furniture: bool  # inside a menu, notice, form and the like
+    furniture: frozenset[int]  # numbers of the menus, notices, forms and the like around it
 
     def label(self) -> bool | None:
         """Whether this is main text, or None if its surroundings must tell."""
@@ -81,8 +96,8 @@ def page_blocks(page: str) -> list[Block]:
     """The page's text blocks in order, white space made single spaces."""
     blocks: list[Block] = []
     parts: list[str] = []
-    linked = in_link = mains = 0
-    holders: list[tuple[str, tuple[int, ...], bool]] = [("", (), False)]
+    linked = in_link = mains = marks = 0
+    holders: list[tuple[str, tuple[int, ...], frozenset[int]]] = [("", (), frozenset())]
 
     def close() -> None:
         nonlocal linked
@@ -112,7 +127,10 @@ def page_blocks(page: str) -> list[Block]:
             continue
         close()
         in_link = 0
-        if name not in HOLDERS:
+        if holders[-1][0] == "p" or not closing and holders[-1][0] == name and name not in HOLDERS:
+            holders.pop()  # left open until now
+        marked = not closing and is_marked(match[4] or "")
+        if name not in HOLDERS and not marked and not closing:
             continue
         if closing:
             for depth in range(len(holders) - 1, 0, -1):
@@ -122,11 +140,13 @@ def page_blocks(page: str) -> list[Block]:
         else:
             _, main, furniture = holders[-1]
             # A header inside an article holds its title; elsewhere it is the site's.
-            apart = name in FURNITURE or name == "header" and not main or MARKED.search(match[4] or "") is not None
+            if name in FURNITURE or name == "header" and not main or marked:
+                marks += 1
+                furniture = furniture | {marks}
             if name in ("article", "main"):
                 mains += 1
                 main = (*main, mains)
-            holders.append((name, main, furniture or apart))
+            holders.append((name, main, furniture))
     add(page[end:])
     close()
     return blocks
@@ -136,6 +156,17 @@ def main_text(page: str | None) -> str:
     """The main text of a page: its kept blocks, separated by empty lines."""
     blocks = page_blocks(page or "")
     labels = [b.label() for b in blocks]
+    while True not in labels:
+        # A form or marked element around most of the page's text is the page itself.
+        sizes = Counter()
+        for block in blocks:
+            sizes.update(dict.fromkeys(block.furniture, len(block.text)))
+        whole = [mark for mark, size in sizes.items() if 2 * size > sum(len(b.text) for b in blocks)]
+        if not whole:
+            break
+        for block in blocks:
+            block.furniture -= {min(whole)}
+        labels = [b.label() for b in blocks]
     # Short blocks belong to an article with longer text; without longer text anywhere, to any article.
     filled = {number for b, label in zip(blocks, labels) if label for number in b.main}
     if True not in labels:

@@ -11,13 +11,14 @@ from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from threadmill.llm.texts import is_held_out, labelled_sample, map_texts
+from threadmill.llm.texts import labelled_sample, map_texts
 
 UNKNOWN = "und"
-SYMBOLS = 64  # 0 is a gap, 1..62 are letters, 63 pads
+SYMBOLS = 64  # 0 is a gap, then common letters, 16 digits that spell all other letters, and 63 pads
 PAD = SYMBOLS - 1
+DIGITS = PAD - 16
+SPELLED = 5  # digits of a letter's code point
 RESTART = np.int32(1 << 30)
 LANE = 512  # letters parsed side by side; a longer text takes several lanes
 SHARPNESS = 0.02  # difference in phrases per letter that counts as clear
@@ -41,26 +42,44 @@ class LanguageModel:
         lead = np.exp((rates.min(1, keepdims=True) - rates) / SHARPNESS)
         best = rates.argmin(1)
         shares = lead.max(1) / lead.sum(1)
-        named = [any(map(str.isalpha, t or "")) if not c.any() else True for t, c in zip(texts, coded)]
+        named = [c.any() for c in coded]
         return (
             [languages[b] if known else UNKNOWN for b, known in zip(best, named)],
             [float(s) if known else 0.0 for s, known in zip(shares, named)],
         )
 
 
+@lru_cache(maxsize=1)
+def _alphabetic() -> np.ndarray:
+    return np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
+
+
 def _letters(text: str | None, symbols: np.ndarray) -> np.ndarray:
-    """``text`` as symbol numbers in lower case, each run of other characters as one gap."""
+    """``text`` as symbol numbers in lower case, each run of other characters as one gap.
+
+    A letter that is not among the common ones takes several symbols, so that no
+    script is lost, however many letters it has.
+    """
     codes = np.frombuffer((text or "").lower().encode("utf-32-le", "surrogatepass"), np.uint32)
     values = symbols[codes]
-    return values[(values > 0) | (np.append(True, values[:-1] > 0))] if len(values) else values
+    codes, values = (x[(values > 0) | (np.append(True, values[:-1] > 0))] for x in (codes, values)) if len(values) else (codes, values)
+    rare = values == DIGITS
+    if not rare.any():
+        return values
+    sizes = np.where(rare, SPELLED, 1)
+    first = np.cumsum(sizes) - sizes
+    out = np.repeat(values, sizes)
+    for digit in range(SPELLED):
+        out[first[rare] + digit] = DIGITS + (codes[rare] >> np.uint32(4 * (SPELLED - 1 - digit)) & np.uint32(15))
+    return out
 
 
 @lru_cache(maxsize=2)
 def _compiled(texts: tuple[str, ...]) -> tuple[np.ndarray, list[np.ndarray]]:
     """The alphabet of all languages and one dense automaton per language."""
     found, counts = np.unique(np.array([c for t in texts for c in t.lower() if c.isalpha()] or ["a"]), return_counts=True)
-    usual = found[np.argsort(-counts, kind="stable")][: PAD - 1]
-    symbols = np.zeros(0x110000, np.uint8)
+    usual = found[np.argsort(-counts, kind="stable")][: DIGITS - 1]
+    symbols = np.where(_alphabetic(), DIGITS, 0).astype(np.uint8)
     for number, letter in enumerate(usual, 1):
         symbols[ord(letter)] = number
     return symbols, [_automaton(_letters(t, symbols).tolist()) for t in texts]
@@ -134,19 +153,26 @@ def _phrases(coded: list[np.ndarray], tables: list[np.ndarray]) -> np.ndarray:
     return result
 
 
-def fit_language(docs: DataFrame, letters: int = 40_000, rows: int = 200) -> LanguageModel:
-    """Index about ``letters`` characters per language, from at most ``rows`` training texts each.
+def fit_language(docs: DataFrame, letters: int = 40_000, rows: int = 500) -> LanguageModel:
+    """Index whole texts of up to ``letters`` characters per language, from at most ``rows`` training texts each.
 
-    Languages are the non-null values of ``lang`` in the training folds.
+    Languages are the non-null values of ``lang`` in the training folds. Texts are taken in
+    random order while they fit; a language with none that fits is known by its shortest.
     """
-    known = docs.select("doc_id", "lang").where(F.col("lang").isNotNull())
-    languages = [r["lang"] for r in known.where(~is_held_out("doc_id")).select("lang").distinct().collect()]
-    texts: dict[str, list[str]] = {language: [] for language in languages}
-    for text, language in labelled_sample(docs, known, "lang", dict.fromkeys(languages, rows)):
-        texts[language].append(text)
-    # An equal share of every sampled text, so that no single long one fills the index.
-    share = {language: max(200, letters // max(1, len(found))) for language, found in texts.items()}
-    return LanguageModel({k: " ".join(t[: share[k]] for t in v)[:letters] for k, v in texts.items() if v})
+    texts: dict[str, list[str]] = {}
+    for text, language in labelled_sample(docs, docs.select("doc_id", "lang"), "lang", rows):
+        texts.setdefault(language, []).append(text)
+    return LanguageModel({language: sampled_text(found, letters) for language, found in texts.items()})
+
+
+def sampled_text(texts: list[str], letters: int) -> str:
+    """Whole texts in random order, joined while they fit into ``letters`` characters."""
+    taken, size = [], 0
+    for i in np.random.default_rng(3).permutation(len(texts)):
+        if size + len(texts[i]) < letters:
+            taken.append(texts[i])
+            size += len(texts[i]) + 1
+    return " ".join(taken or [min(texts, key=len)])
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -32,33 +32,46 @@ class QualityModel:
     offset: np.ndarray
 
     def scores(self, texts: list[str | None]) -> np.ndarray:
-        """The probability of good quality of each whole text.
-
-        Responses are pooled block by block, so memory does not grow with the texts.
-        """
-        codes, starts = _chunks(texts)
-        count = (len(codes) - CHUNK) // STRIDE
-        pooled = np.zeros((len(texts), FILTERS), np.float32)
-        for first in range(0, count, BLOCK):
-            last = min(count, first + BLOCK)
-            row = np.searchsorted(starts, first, side="right") - 1
-            cuts = np.append(first, starts[row + 1 : np.searchsorted(starts, last)]) - first
-            part = _responses(self, codes[first * STRIDE : last * STRIDE + CHUNK])
-            seen = pooled[row : row + len(cuts)]
-            np.maximum(seen, np.maximum.reduceat(part, cuts, axis=0), out=seen)
+        """The probability of good quality of each whole text, whatever texts stand around it."""
+        _, pooled, _ = _strongest(self, texts)
         return 1 / (1 + np.exp(-np.clip(pooled @ self.output + self.offset, -30, 30)))
 
 
-def _chunks(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """All texts' bytes, each padded to whole strides plus a chunk, and their first chunks.
+def _chunks(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All texts' bytes, the first chunk of each, and the chunks that reach into the next text.
 
-    The padding gives every text, an empty one too, at least one chunk, and
-    keeps a chunk from reaching into the next text.
+    Every text is padded to whole strides plus a chunk, so that an empty one too
+    has a chunk of its own.
     """
     data = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
     padded = [d + bytes(CHUNK + -len(d) % STRIDE) for d in data]
     starts = np.cumsum([0] + [len(p) // STRIDE for p in padded])
-    return np.frombuffer(b"".join(padded) + bytes(CHUNK), np.uint8), starts[:-1]
+    across = starts[1:, None] - np.arange(CHUNK // STRIDE - 1, 0, -1)
+    return np.frombuffer(b"".join(padded) + bytes(CHUNK), np.uint8), starts, across.ravel()
+
+
+def _strongest(model: QualityModel, texts: list[str | None], places: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All texts' bytes, each filter's strongest response in each text, and with ``places`` its chunk.
+
+    Responses are pooled block by block, so memory does not grow with the texts. A
+    chunk that reaches into the next text counts for neither.
+    """
+    codes, starts, across = _chunks(texts)
+    pooled = np.zeros((len(texts), FILTERS), np.float32)
+    best = np.repeat(starts[:-1, None], FILTERS, 1)
+    for first in range(0, starts[-1], BLOCK):
+        last = min(starts[-1], first + BLOCK)
+        row = np.searchsorted(starts, first, side="right") - 1
+        cuts = np.append(first, starts[row + 1 : np.searchsorted(starts, last)]) - first
+        part = _responses(model, codes[first * STRIDE : last * STRIDE + CHUNK])
+        part[across[np.searchsorted(across, first) : np.searchsorted(across, last)] - first] = 0
+        seen = pooled[row : row + len(cuts)]
+        found = np.maximum.reduceat(part, cuts, axis=0)
+        if places:
+            at = np.stack([part[a:b].argmax(0) + a for a, b in zip(cuts, [*cuts[1:], len(part)])])
+            best[row : row + len(cuts)] = np.where(found > seen, at + first, best[row : row + len(cuts)])
+        np.maximum(seen, found, out=seen)
+    return codes, pooled, best
 
 
 def _windows(model: QualityModel, codes: np.ndarray) -> np.ndarray:
@@ -106,14 +119,10 @@ def train(sample: list[tuple[str, int]], steps: int = 900, batch: int = 32, rate
 
 def _slopes(model: QualityModel, texts: list[str], truth: np.ndarray) -> list[np.ndarray]:
     """Gradient of the mean log loss; a filter learns from its strongest chunk in each text."""
-    codes, starts = _chunks(texts)
-    responses = _responses(model, codes)
-    pooled = np.maximum.reduceat(responses, starts, axis=0)
+    codes, pooled, best = _strongest(model, texts, places=True)
     score = 1 / (1 + np.exp(-np.clip(pooled @ model.output + model.offset, -30, 30)))
     error = (score - truth) / len(texts)
     back = error[:, None] * model.output * (pooled > 0)
-    ends = [*starts[1:], len(responses)]
-    best = np.stack([responses[a:b].argmax(0) + a for a, b in zip(starts, ends)])
     seen = codes[best[..., None] * STRIDE + np.arange(CHUNK)]  # text, filter, byte
     inputs = model.embedding[seen].reshape(len(texts), FILTERS, -1)
     on_filters = np.einsum("tf,tfx->xf", back, inputs)

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -14,6 +15,7 @@ from pyspark.sql.types import StructType
 from threadmill.session import run_dir
 
 BATCH_BYTES = 1 << 20
+SAMPLED_CHARS = 1 << 17
 
 
 def is_held_out(doc_id: Column | str) -> Column:
@@ -65,21 +67,26 @@ def map_texts(
 
 
 def labelled_sample(
-    docs: DataFrame, labels: DataFrame, label: str, rows: dict[int, int]
-) -> list[tuple[str, int]]:
-    """Texts and labels from the training folds: up to ``rows[value]`` of each label value.
+    docs: DataFrame, labels: DataFrame, label: str, rows: int | dict[int, int], longest: int = SAMPLED_CHARS
+) -> list[tuple[str, int | str]]:
+    """Texts and labels from the training folds: up to ``rows`` of each label value, or
+    ``rows[value]`` of each that it names.
 
     Rows are chosen by a hash of the id, so the sample is spread over the whole
-    table and is the same on every run. Null labels, ids and texts are left out.
+    table and is the same on every run. Null labels, ids and texts are left out,
+    and texts of more than ``longest`` characters, which bounds the driver's memory.
     """
     usable = labels.select("doc_id", label).where(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
-    usable = usable.where(~is_held_out("doc_id"))
-    chosen = None
-    for value, most in rows.items():
-        part = usable.where(F.col(label) == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-        chosen = part if chosen is None else chosen.unionByName(part)
-    # At most sum(rows.values()) rows of two numbers, so the broadcast is bounded.
-    found = docs.select("doc_id", "text").where(F.col("text").isNotNull()).join(F.broadcast(chosen), "doc_id")
+    order = Window.partitionBy(label).orderBy(F.xxhash64("doc_id"), "doc_id")
+    chosen = usable.where(~is_held_out("doc_id")).withColumn("_place", F.row_number().over(order))
+    chosen = chosen.where(F.col("_place") <= (rows if isinstance(rows, int) else max(rows.values())))
+    if isinstance(rows, dict):
+        fits = [(F.col(label) == value) & (F.col("_place") <= most) for value, most in rows.items()]
+        chosen = chosen.where(reduce(Column.__or__, fits))
+    chosen = chosen.drop("_place")
+    # At most ``rows`` rows of two values per label, so the broadcast is bounded.
+    texts = docs.select("doc_id", "text").where(F.length("text") <= longest)
+    found = texts.join(F.broadcast(chosen), "doc_id")
     return sorted(((r["text"], r[label]) for r in found.select("text", label).collect()), key=lambda r: (r[0], r[1]))
 
 

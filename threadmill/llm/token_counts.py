@@ -225,10 +225,11 @@ class TokenCounter:
 
     def count(self, text: str | None) -> int:
         """The number of tokens of the whole text; 0 for null."""
-        if not text or len(text) <= CHUNK_CHARS:
-            return self._sum(text_pieces(lowered(text or "")))
+        text = lowered(text or "")  # before it is cut, as a special token may lie across a cut
+        if len(text) <= CHUNK_CHARS:
+            return self._sum(text_pieces(text))
         chunks = (text[i : i + CHUNK_CHARS] for i in range(0, len(text), CHUNK_CHARS))
-        whole = reduce(self.composed, map(self.chunk_map, map(lowered, chunks)))
+        whole = reduce(self.composed, map(self.chunk_map, chunks))
         return (whole.tokens or 0) + sum(self._piece(p) for p in (whole.head, whole.tail) if p)
 
 
