@@ -77,9 +77,16 @@ def labelled_sample(
     and texts of more than ``longest`` characters, which bounds the driver's memory.
     """
     usable = labels.select("doc_id", label).where(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
+    most = rows if isinstance(rows, int) else max(rows.values())
+    usable = usable.where(~is_held_out("doc_id")).withColumn("_range", F.shiftright(F.xxhash64("doc_id"), 48))
+    # Counts over ranges of the hash tell up to which range a label's rows are needed, so that
+    # only those, not all rows of a common label, are put in order together.
+    sizes = usable.groupBy(label, "_range").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(label).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = sizes.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).where(F.col("_before") < most)
     order = Window.partitionBy(label).orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = usable.where(~is_held_out("doc_id")).withColumn("_place", F.row_number().over(order))
-    chosen = chosen.where(F.col("_place") <= (rows if isinstance(rows, int) else max(rows.values())))
+    chosen = usable.join(ranges.select(label, "_range"), [label, "_range"], "left_semi").drop("_range")
+    chosen = chosen.withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= most)
     if isinstance(rows, dict):
         fits = [(F.col(label) == value) & (F.col("_place") <= most) for value, most in rows.items()]
         chosen = chosen.where(reduce(Column.__or__, fits))
