@@ -104,7 +104,7 @@ class Slot(NamedTuple):
 
 
 class _Stock:
-    """How many pieces of each length are left, with an index of their sums."""
+    """How many pieces of each length are left; pairs and triples are looked up by length."""
 
     def __init__(self, counts: dict[int, int], capacity: int):
         self.left = np.zeros(capacity + 1, np.int64)
