@@ -47,6 +47,23 @@ def with_position(
     )
 
 
+def with_running_total(df: DataFrame, order: list[Column], amount: str, name: str = "before") -> DataFrame:
+    """``df`` plus ``name``: the sum of ``amount`` over all rows before each in the total order ``order``.
+
+    As with positions, rows are summed within range partitions and only one sum per
+    partition reaches a single task.
+    """
+    keys = {f"_o{i}": c for i, c in enumerate(order)}
+    ranged = df.withColumns(keys).repartitionByRange(shuffle_partitions(df.sparkSession), *keys)
+    tagged = checkpointed(ranged.withColumn("_pid", F.spark_partition_id()))
+    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    sums = tagged.groupBy("_pid").agg(F.sum(amount).alias("_sum"))
+    offsets = sums.select("_pid", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_offset"))
+    inside = Window.partitionBy("_pid").orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    within = tagged.withColumn("_within", F.coalesce(F.sum(amount).over(inside), F.lit(0)))
+    return within.join(F.broadcast(offsets), "_pid").select(*df.columns, (F.col("_offset") + F.col("_within")).alias(name))
+
+
 def top_n_per_group(
     df: DataFrame, group: list[str], order: list[Column], n: int | None, name: str = "rank"
 ) -> DataFrame:

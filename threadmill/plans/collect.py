@@ -140,21 +140,30 @@ def positives_job(
     return reload_exported_comments(spark, f"{out_dir}/positives")
 
 
-def positive_examples(d: DataFrame, posts: DataFrame, names: DataFrame) -> DataFrame:
+def positive_candidates(d: DataFrame, names: DataFrame) -> DataFrame:
+    """Spoiler comments by non-bots in allow-listed communities, whatever their post."""
     kept = filters.drop_bot_comments(filters.spoiler_comments(d))
-    kept = filters.allowlisted_comments(kept, names)
-    return filters.comments_in_eligible_posts(kept, filters.eligible_posts(posts, names))
+    return filters.allowlisted_comments(kept, names)
 
 
-def negative_pool(d: DataFrame, posts: DataFrame, names: DataFrame, min_score: int = filters.MIN_SCORE) -> DataFrame:
-    """Quality-filtered ordinary comments in eligible posts of allow-listed communities."""
+def negative_candidates(d: DataFrame, names: DataFrame, min_score: int = filters.MIN_SCORE) -> DataFrame:
+    """Quality-filtered ordinary comments in allow-listed communities, whatever their post."""
     kept = filters.non_spoiler_comments(d)
     kept = filters.drop_empty_link_text(kept)
     kept = filters.drop_distinguished(kept)
     kept = filters.min_score_comments(kept, min_score)
     kept = filters.drop_tombstones(kept)
     kept = filters.drop_bot_comments(kept)
-    kept = filters.allowlisted_comments(kept, names)
+    return filters.allowlisted_comments(kept, names)
+
+
+def positive_examples(d: DataFrame, posts: DataFrame, names: DataFrame) -> DataFrame:
+    return filters.comments_in_eligible_posts(positive_candidates(d, names), filters.eligible_posts(posts, names))
+
+
+def negative_pool(d: DataFrame, posts: DataFrame, names: DataFrame, min_score: int = filters.MIN_SCORE) -> DataFrame:
+    """Quality-filtered ordinary comments in eligible posts of allow-listed communities."""
+    kept = negative_candidates(d, names, min_score)
     return filters.comments_in_eligible_posts(kept, filters.eligible_posts(posts, names))
 
 

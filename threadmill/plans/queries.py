@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.functions import markup
-from threadmill.operators import audit, dedup, filters, graphs, neardup, passages, sampling, spoiler_data, stats, versions
-from threadmill.plans import collect, export, inputs, near_index, refresh
+from threadmill.operators import audit, communities, dedup, filters, graphs, neardup, passages, sampling, spoiler_data
+from threadmill.operators import stats, versions
+from threadmill.plans import collect, detection, export, inputs, near_index, refresh
 from threadmill.session import run_dir, stored
 from threadmill.sources import dumps, sinks
 
@@ -344,6 +345,11 @@ def author_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.author_activity(inputs.deduplicated(spark, data_dir))
 
 
+def related_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Communities that share many authors, to suggest names for the allow-list."""
+    return communities.related_communities(inputs.deduplicated(spark, data_dir), inputs.allowlist(spark, data_dir))
+
+
 def late_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.late_comments(inputs.comments(spark, data_dir))
 
@@ -409,6 +415,31 @@ def unmarked_spoilers(spark: SparkSession, data_dir: str) -> DataFrame:
     return spoiler_data.unmarked_spoilers(stored(pool), comments)
 
 
+def refresh_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the files missing from the ingest log change in the examples of the logged ones."""
+    comment_lines, post_lines = inputs.comment_dump(spark, data_dir), inputs.post_dump(spark, data_dir)
+    names, log = inputs.allowlist(spark, data_dir), inputs.ingest_log(spark, data_dir)
+    root = run_dir(spark, "refresh_examples")
+    old_comments = comment_lines.join(log.where("kind = 'comments'"), "dump_file", "left_semi")
+    old_posts = post_lines.join(log.where("kind = 'posts'"), "dump_file", "left_semi")
+    refresh.refresh_examples(old_comments, old_posts, names, root)
+    return refresh.refresh_examples(comment_lines, post_lines, names, root)
+
+
+def leak_free_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Examples in splits that share no post and no near-duplicate text."""
+    positives, pool, comments, _ = _examples_and_comments(spark, data_dir)
+    examples = stored(positives.unionByName(pool))
+    d = dedup.drop_exact_duplicates(comments)
+    return detection.leak_free_split(examples, d, run_dir(spark, "leak_free_split"))
+
+
+def spoiler_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of the latest examples by a word model of the earlier ones."""
+    positives, pool, _, _ = _examples_and_comments(spark, data_dir)
+    return detection.spoiler_scores(stored(positives.unionByName(pool)), run_dir(spark, "spoiler_scores"))
+
+
 # -- sampling, orders and splits -------------------------------------------------
 
 

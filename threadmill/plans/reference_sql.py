@@ -54,6 +54,17 @@ NEGATIVE_POOL = (
     "AND NOT (author = '[deleted]' AND text IN ('[deleted]', '[removed]')) "
     "AND author <> 'AutoModerator' AND subreddit IN (SELECT name FROM names) AND post_id IN (SELECT id FROM e)"
 )
+# What the logged files alone give.
+LOGGED_ELIGIBLE_POSTS = ELIGIBLE_POSTS.replace(
+    "WHERE", "WHERE dump_file IN (SELECT dump_file FROM ingest_log WHERE kind = 'posts') AND", 1
+)
+EXAMPLES = f"{POSITIVES} UNION ALL {NEGATIVE_POOL}"
+LOGGED_EXAMPLES = EXAMPLES.replace("FROM d ", "FROM ld ").replace("FROM e)", "FROM le)")
+COMMUNITY_AUTHORS = (
+    "SELECT subreddit, author, count(*) OVER (PARTITION BY subreddit) AS authors, "
+    "subreddit IN (SELECT name FROM names) AS listed "
+    "FROM (SELECT DISTINCT subreddit, author FROM d WHERE author NOT IN ('[deleted]', 'AutoModerator'))"
+)
 SPOILERS_D = "SELECT * FROM d WHERE contains_spoiler"
 MONTHLY_COMMUNITY = (
     "SELECT date_trunc('month', created) AS month, subreddit, count(*) AS count FROM s GROUP BY 1, 2"
@@ -120,6 +131,10 @@ def _views(*names: str) -> list[tuple[str, str]]:
         "ld": LOGGED_DEDUPLICATED,
         "span_pieces": SPAN_PIECES,
         "phrases": HIDDEN_PHRASES,
+        "le": LOGGED_ELIGIBLE_POSTS,
+        "examples": EXAMPLES,
+        "logged_examples": LOGGED_EXAMPLES,
+        "members": COMMUNITY_AUTHORS,
     }
     needs = {
         "c": ["comment_lines"],
@@ -137,6 +152,10 @@ def _views(*names: str) -> list[tuple[str, str]]:
         "ld": ["lc"],
         "span_pieces": ["c"],
         "phrases": ["span_pieces"],
+        "le": ["p", "names"],
+        "examples": ["d", "e"],
+        "logged_examples": ["ld", "le"],
+        "members": ["d", "names"],
     }
     ordered: list[str] = []
 
@@ -352,6 +371,21 @@ def reference_statements() -> dict[str, str]:
             "d",
             "ld",
         ),
+        "refresh_examples": _q(
+            "SELECT dump_file, line_no, id, contains_spoiler AS spoiler, 'added' AS change "
+            "FROM examples ANTI JOIN logged_examples USING (dump_file, line_no) UNION ALL "
+            "SELECT dump_file, line_no, id, contains_spoiler, 'removed' "
+            "FROM logged_examples ANTI JOIN examples USING (dump_file, line_no)",
+            "examples",
+            "logged_examples",
+        ),
+        "related_communities": _q(
+            "SELECT x.subreddit AS subreddit_a, y.subreddit AS subreddit_b, x.authors AS authors_a, y.authors AS authors_b, "
+            "x.listed AS listed_a, y.listed AS listed_b, count(*) / sqrt(x.authors * y.authors) AS similarity "
+            "FROM members x JOIN members y ON x.author = y.author AND x.subreddit < y.subreddit "
+            "GROUP BY 1, 2, 3, 4, 5, 6 HAVING count(*) / sqrt(x.authors * y.authors) >= 0.1",
+            "members",
+        ),
         "comments_in_context": _q(
             "SELECT r.dump_file, r.line_no, r.id, r.text, r.contains_spoiler AS spoiler, t.title, u.text AS parent_text "
             "FROM (SELECT * FROM positives UNION ALL SELECT * FROM pool) r "
