@@ -151,7 +151,8 @@ def test_refreshing_file_by_file_ends_at_the_same_examples(spark):
     d, p = normalize_comments(comments), normalize_posts(posts)
     d = d.join(d.groupBy("text").count().where("count > 1").join(d, "text").select("id"), "id", "left_anti")
     d = d.select(*normalize_comments(comments).columns)
-    expected = set(collect.positive_examples(d, p, names).union(collect.negative_pool(d, p, names)).collect())
+    expected = collect.positive_examples(d, p, names).unionByName(collect.negative_pool(d, p, names))
+    expected = set(expected.select(*d.columns).collect())
 
     root, changes = run_dir(spark, "test_examples"), []
     # Comments before their posts, posts before their comments, and nothing new at the end.
