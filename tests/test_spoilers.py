@@ -163,3 +163,12 @@ def test_long_comments_convert_in_linear_time(spark):
     start = time.monotonic()
     df.select(markup.convert_text(F.col("text"))).collect()
     assert time.monotonic() - start < 20  # the stars alone took twice as long in quadratic time
+
+
+def test_markup_rules_skip_texts_without_their_marks(spark):
+    plain, marked = "just words, no marks.", "# a\n- b *c* `d_e_` [f](/g) >!h!< ^i 1 < 2"
+    rows = spark.createDataFrame([(1, plain), (2, marked), (3, None), (4, "")], "n int, text string")
+    html = {r.n: r.html for r in rows.select("n", markup.render_markup(F.col("text")).alias("html")).collect()}
+    assert html[1] == f"<p>{plain}</p>" and html[3] is None and html[4] == ""
+    for part in ("<h1>a</h1>", "<li>b <em>c</em> <code>d_e_</code>", '<a href="/g">f</a>', '<span class="spoiler">h</span>', "<sup>i</sup>", "1 &lt; 2"):
+        assert part in html[2]

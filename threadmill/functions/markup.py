@@ -31,6 +31,9 @@ _SHIELDED = {"*": "\u000e", "_": "\u000f", "~": "\u0010", "`": "\u0011", "^": "\
 _PLACEHOLDERS = "\u0001-\u0006"
 _PRIVATE = "[\u0001-\u0006\u000e-\u0013]"
 
+# The mark before a list item.
+_ITEM = r"[ \t]*(?:[*+-]|\d{1,9}[.)])[ \t]"
+
 TEXT_MODES = ("plain", "html")
 CLASSIFY_MODES = ("document", "token")
 
@@ -56,6 +59,11 @@ def _in_pieces(s: Column, cuts: str, work: Callable[[Column], Column]) -> Column
     return F.array_join(F.transform(F.split(s, cuts, -1), work), "")
 
 
+def _where(s: Column, marks: str, work: Callable[[Column], Column]) -> Column:
+    """``work`` applied to ``s`` if ``marks`` matches in it, else ``s``: most comments hold few marks or none."""
+    return F.get(F.transform(F.array(s), lambda t: F.when(t.rlike(marks), work(t)).otherwise(t)), F.lit(0))
+
+
 def _shield_literals(s: Column) -> Column:
     """Hide inline marks in topics, link targets and code from the inline rules."""
     marks, shields = "".join(_SHIELDED), "".join(_SHIELDED.values())
@@ -80,6 +88,40 @@ def unescape_html(s: Column) -> Column:
     return _sub(s, "&amp;", "&")
 
 
+def _mark_headings(s: Column) -> Column:
+    for level in range(6, 0, -1):
+        s = _sub(s, rf"(?m)^#{{{level}}}[ \t]+(.+?)[ \t#]*$", rf"<h{level}>$1</h{level}>")
+    return s
+
+
+def _mark_lists(s: Column) -> Column:
+    s = _sub(s, rf"(?m)^{_ITEM}+(.+)$", "<li>$1</li>")
+    s = _sub(s, r"(?m)(?<!</li>\n)^<li>", "<ul><li>")
+    return _sub(s, r"(?m)</li>$(?!\n<li>)", "</li></ul>")
+
+
+def _mark_inline(s: Column) -> Column:
+    """Strong, emphasis, strike-through and superscript."""
+    s = _sub(s, r"\*\*(?=\S)([^\n]+?)\*\*", "<strong>$1</strong>")
+    s = _sub(s, r"(?<![A-Za-z0-9_])__(?=\S)([^\n]+?)__(?![A-Za-z0-9_])", "<strong>$1</strong>")
+    s = _sub(s, r"\*(?=[^\s*])([^*\n]+?)\*", "<em>$1</em>")
+    s = _sub(s, r"(?<![A-Za-z0-9_])_(?=[^\s_])([^_\n]+?)_(?![A-Za-z0-9_])", "<em>$1</em>")
+    s = _sub(s, r"~~(?=\S)([^\n]+?)~~", "<del>$1</del>")
+    s = _sub(s, r"\^\(([^()\n]*)\)", "<sup>$1</sup>")
+    return _sub(s, r"\^([^\s^<]+)", "<sup>$1</sup>")
+
+
+def _placeholders_to_elements(s: Column) -> Column:
+    s = _sub(s, f"{_CODE}([^{_END}]*){_END}", "<code>$1</code>")
+    s = _sub(s, f"{_LINK}([^{_END}]*){_END}", '<a href="$1">')
+    s = _sub(s, _LINK_CLOSE, "</a>")
+    s = _sub(s, f"{_OPEN}{_END}", '<span class="spoiler">')
+    s = _sub(s, f"{_OPEN}([^{_END}]*){_END}", '<span class="spoiler" topic="$1">')
+    for mark, shield in _SHIELDED.items():
+        s = F.replace(s, F.lit(shield), F.lit(mark))
+    return _sub(s, _CLOSE, "</span>")
+
+
 def render_markup(text: Column) -> Column:
     """Render comment Markdown to HTML.
 
@@ -92,22 +134,13 @@ def render_markup(text: Column) -> Column:
     s = _sub(s, SPAN_PATTERN, f"{_OPEN}$3{_END}$1$2$4$5{_CLOSE}")
     s = escape_html(s)
     # Block elements, one line at a time.
-    for level in range(6, 0, -1):
-        s = _sub(s, rf"(?m)^#{{{level}}}[ \t]+(.+?)[ \t#]*$", rf"<h{level}>$1</h{level}>")
+    s = _where(s, "#", _mark_headings)
     s = _sub(s, r"(?m)^&gt;[ \t]?(.*)$", "<blockquote>$1</blockquote>")
-    s = _sub(s, r"(?m)^[ \t]*(?:[*+-]|\d{1,9}[.)])[ \t]+(.+)$", "<li>$1</li>")
-    s = _sub(s, r"(?m)(?<!</li>\n)^<li>", "<ul><li>")
-    s = _sub(s, r"(?m)</li>$(?!\n<li>)", "</li></ul>")
-    s = _shield_literals(_sub(s, r"`([^`\n\u0001-\u0003]+)`", f"{_CODE}$1{_END}"))
-    s = _shield_literals(_mark_links(s))
-    # Other inline elements.
-    s = _sub(s, r"\*\*(?=\S)([^\n]+?)\*\*", "<strong>$1</strong>")
-    s = _sub(s, r"(?<![A-Za-z0-9_])__(?=\S)([^\n]+?)__(?![A-Za-z0-9_])", "<strong>$1</strong>")
-    s = _sub(s, r"\*(?=[^\s*])([^*\n]+?)\*", "<em>$1</em>")
-    s = _sub(s, r"(?<![A-Za-z0-9_])_(?=[^\s_])([^_\n]+?)_(?![A-Za-z0-9_])", "<em>$1</em>")
-    s = _sub(s, r"~~(?=\S)([^\n]+?)~~", "<del>$1</del>")
-    s = _sub(s, r"\^\(([^()\n]*)\)", "<sup>$1</sup>")
-    s = _sub(s, r"\^([^\s^<]+)", "<sup>$1</sup>")
+    s = _where(s, f"(?m)^{_ITEM}", _mark_lists)
+    code = r"`([^`\n\u0001-\u0003]+)`"
+    s = _where(s, f"[`{_PLACEHOLDERS}]", lambda t: _shield_literals(_sub(t, code, f"{_CODE}$1{_END}")))
+    s = _where(s, rf"[\[{_PLACEHOLDERS}]", lambda t: _shield_literals(_mark_links(t)))
+    s = _where(s, r"[*_~^]", _mark_inline)
     # Paragraphs: blank lines separate them; block elements are not wrapped.
     s = F.trim(s, F.lit(" \t\n"))
     s = _sub(s, r"\n[ \t]*\n[ \t\n]*", "</p>\n<p>")
@@ -115,15 +148,7 @@ def render_markup(text: Column) -> Column:
     s = _sub(s, r"<p>(<(?:h[1-6]|blockquote|ul)>)", "$1")
     s = _sub(s, r"(</(?:h[1-6]|blockquote|ul)>)</p>", "$1")
     s = _sub(s, r"<p></p>", "")
-    # Placeholders to elements.
-    s = _sub(s, f"{_CODE}([^{_END}]*){_END}", "<code>$1</code>")
-    s = _sub(s, f"{_LINK}([^{_END}]*){_END}", '<a href="$1">')
-    s = _sub(s, _LINK_CLOSE, "</a>")
-    s = _sub(s, f"{_OPEN}{_END}", '<span class="spoiler">')
-    s = _sub(s, f"{_OPEN}([^{_END}]*){_END}", '<span class="spoiler" topic="$1">')
-    for mark, shield in _SHIELDED.items():
-        s = F.replace(s, F.lit(shield), F.lit(mark))
-    return _sub(s, _CLOSE, "</span>")
+    return _where(s, _PRIVATE, _placeholders_to_elements)
 
 
 def retag_spoilers(html: Column) -> Column:
@@ -203,7 +228,8 @@ def _plain(s: Column) -> Column:
     holds none.
     """
     attribute = r"""\s+[A-Za-z-]++\s*+=\s*+(?:"[^"<>]*+"|'[^'<>]*+'|[^\s"'<>]++)"""
-    return _sub(unescape_html(s), rf"(?i)</?{_names_alternation(_TYPED_TAGS)}(?:{attribute})*+\s*+/?>", "")
+    typed = rf"(?i)</?{_names_alternation(_TYPED_TAGS)}(?:{attribute})*+\s*+/?>"
+    return _where(s, "[&<]", lambda t: _sub(unescape_html(t), typed, ""))
 
 
 def convert_rendered(html: Column, text_mode: str = "plain", classify: str = "document") -> Column:
