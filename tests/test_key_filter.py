@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from threadmill.operators import dedup
-from threadmill.operators.key_filter import rows_with_keys, rows_without_keys
+from threadmill.operators.key_filter import rows_sharing_keys, rows_with_keys, rows_without_keys
 
 COMMENTS = "dump_file string, line_no long, id long, text string, contains_spoiler boolean"
 
@@ -23,3 +23,9 @@ def test_deduplication_moves_few_whole_rows(spark):
     kept = dedup.drop_exact_duplicates(spark.createDataFrame(rows, COMMENTS))
     assert kept.count() == 996
     assert "Union" in kept._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_rows_sharing_keys_are_those_counted_twice(spark):
+    rows = spark.range(3000).select(F.when(F.col("id") % 3 > 0, F.col("id") % 1500).alias("k"), F.col("id").alias("v"))
+    got = sorted(r["v"] for r in rows_sharing_keys(rows.where("v < 1600"), "k").collect())
+    assert got == [v for v in range(1600) if v % 3 and (v < 100 or v >= 1500)]

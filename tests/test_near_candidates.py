@@ -49,3 +49,18 @@ def test_texts_of_the_same_few_words_are_no_candidates(spark):
         neardup.verified = verified
     assert [(r["id_a"], r["id_b"]) for r in pairs] == [(600, 601)]
     assert compared[0] < 100
+
+
+def _texts_and_one_copy(spark):
+    rng = random.Random(5)
+    rows = [(i, " ".join(f"w{rng.randrange(10**6)}" for _ in range(30))) for i in range(300)]
+    return spark.createDataFrame([*rows, (300, rows[0][1] + " more")], "id long, text string")
+
+
+def test_parts_of_one_set_are_not_joined(spark, monkeypatch):
+    """Of the parts of token sets, only those that another set has are stored and joined."""
+    kept, stored = {}, neardup.stored
+    monkeypatch.setattr(neardup, "stored", lambda df, name="stored": kept.setdefault(name, stored(df, name)))
+    links = neardup.near_duplicate_links(_texts_and_one_copy(spark)).collect()
+    assert [(r["id_a"], r["id_b"]) for r in links] == [(0, 300)]
+    assert 2 <= kept["set_parts"].count() < 50
