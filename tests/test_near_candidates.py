@@ -64,3 +64,11 @@ def test_parts_of_one_set_are_not_joined(spark, monkeypatch):
     links = neardup.near_duplicate_links(_texts_and_one_copy(spark)).collect()
     assert [(r["id_a"], r["id_b"]) for r in links] == [(0, 300)]
     assert 2 <= kept["set_parts"].count() < 50
+
+
+def test_bands_of_one_set_are_not_joined(spark, monkeypatch):
+    joined, sharing = [], neardup.sharing_bands
+    monkeypatch.setattr(neardup, "sharing_bands", lambda a, b: joined.append(a.count()) or sharing(a, b))
+    pairs = neardup.near_duplicate_pairs_approx(_texts_and_one_copy(spark)).collect()
+    assert [(r["id_a"], r["id_b"]) for r in pairs] == [(0, 300)]
+    assert 2 <= joined[0] <= 2 * neardup.LSH_BANDS
