@@ -162,3 +162,13 @@ def test_refreshing_file_by_file_ends_at_the_same_examples(spark):
         changes.append([r["change"] for r in refresh.refresh_examples(some, more, names, root).collect()])
     assert not changes[0] and not changes[-1] and changes[1] and "removed" in changes[2] + changes[3]
     assert set(refresh.stored_examples(spark, root).select(*d.columns).collect()) == expected and len(expected) > 10
+
+
+def test_only_texts_of_examples_are_moved(spark, monkeypatch):
+    """A filter known to every task leaves the other comments out before any join by id."""
+    compared, links = [], group_split.near_duplicate_links
+    monkeypatch.setattr(group_split, "near_duplicate_links", lambda texts, *more: compared.append(texts) or links(texts, *more))
+    table = spark.createDataFrame([(i, i, f"{'a b c d e f g h i j k l'} {i // 3}") for i in range(9)], "id long, post_id long, text string")
+    groups = group_split.related_groups(table.where("id % 3 < 2"), table).collect()
+    assert {r["id"]: r["group_id"] for r in groups} == {i: i // 3 * 3 for i in range(9) if i % 3 < 2}
+    assert "bit_or" in compared[0]._jdf.queryExecution().optimizedPlan().toString()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from threadmill.functions.hashing import keyed_hash
 from threadmill.operators.graphs import connected_components
+from threadmill.operators.key_filter import rows_with_keys
 from threadmill.operators.neardup import DEFAULT_MAX_DISTANCE, near_duplicate_links
 from threadmill.operators.ranking import with_running_total
 from threadmill.operators.sampling import SPLIT_NAMES, SPLIT_SEED, SPLIT_WEIGHTS
@@ -28,7 +29,7 @@ def related_groups(rows: DataFrame, texts: DataFrame, max_distance: float = DEFA
     in_post = look_up(keys, "post_id", first, hot_keys(keys, "post_id", keys.count()))
     links = in_post.where("first < id").select(F.col("first").alias("id_a"), F.col("id").alias("id_b"))
     ids = keys.groupBy("id").agg(F.count(F.lit(1)).alias("rows"))
-    near = near_duplicate_links(texts.select("id", "text").join(ids, "id", "left_semi"), max_distance)
+    near = near_duplicate_links(rows_with_keys(texts.select("id", "text"), "id", keys.select("id")), max_distance)
     groups = connected_components(links.unionByName(near)).select("id", "cluster_id")
     return ids.join(groups, "id", "left").select("id", "rows", F.coalesce("cluster_id", "id").alias("group_id"))
 
