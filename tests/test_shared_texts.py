@@ -115,3 +115,17 @@ def test_files_one_by_one_find_the_pairs_of_one_run(spark):
     rows = [(int(str(k + 1), 36), " ".join(t)) for k, t in enumerate(texts) if counts[tuple(t)] == 1]
     expected = neardup.near_duplicate_pairs(spark.createDataFrame(rows, "id long, text string")).collect()
     assert set(near_index.near_duplicates_found(spark, root).collect()) == set(expected) and len(expected) > 40
+
+
+def test_new_files_meet_only_stored_comments_that_share_a_band(spark, monkeypatch):
+    rng = random.Random(6)
+    texts = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(30)) for _ in range(60)]
+    lines = [("comments-2018-01-000.jsonl", i, comment_line(i, t)) for i, t in enumerate(texts, 1)]
+    late = ("comments-2018-02-000.jsonl", 1, comment_line(99, texts[0] + " more"))
+    schema = "dump_file string, line_no long, line string"
+    root = run_dir(spark, "test_bands")
+    assert near_index.match_new_files(spark.createDataFrame(lines, schema), root).count() == 0
+    joined, sharing = [], neardup.sharing_bands
+    monkeypatch.setattr(neardup, "sharing_bands", lambda a, b: joined.append(b.count()) or sharing(a, b))
+    found = near_index.match_new_files(spark.createDataFrame([*lines, late], schema), root).collect()
+    assert len(found) == 1 and 2 <= joined[0] <= 2 * neardup.LSH_BANDS

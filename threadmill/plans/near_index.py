@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.operators import neardup
-from threadmill.plans.refresh import LOG_SCHEMA, Refresh, committed, deduplicated_comments, refresh_deduplicated
-from threadmill.session import read_if_present
+from threadmill.operators.key_filter import rows_sharing_keys, rows_without_keys
+from threadmill.plans.refresh import LOG_SCHEMA, Refresh, committed, deduplicated_comments, dropped_ids, refresh_deduplicated
+from threadmill.session import checkpointed, read_if_present
 
 SETS_SCHEMA = "set_id binary, tokens array<string>, size int"
 MEMBERS_SCHEMA = "set_id binary, id bigint, dump_file string, line_no bigint"
@@ -35,7 +36,7 @@ def match_new_files(dump: DataFrame, root: str, max_distance: float = neardup.DE
     if not run.files:
         return spark.createDataFrame([], PAIRS_SCHEMA)
     current = deduplicated_comments(spark, f"{root}/deduplicated").select("id", "text", "dump_file", "line_no")
-    fresh = current.join(run.lines.select("dump_file").distinct(), "dump_file", "left_semi")
+    fresh = run.in_new_files(current)
     keyed = neardup.keyed_token_sets(fresh, "dump_file", "line_no")
     sets = neardup.distinct_sets(keyed)
     new = {
@@ -48,15 +49,14 @@ def match_new_files(dump: DataFrame, root: str, max_distance: float = neardup.DE
         for name, schema in (("sets", SETS_SCHEMA), ("members", MEMBERS_SCHEMA), ("bands", BANDS_SCHEMA))
     }
     # Stored comments whose text has since been repeated no longer count.
-    left = old["members"].join(current.select("dump_file", "line_no"), ["dump_file", "line_no"], "left_semi")
-    every = {
-        "sets": old["sets"].unionByName(new["sets"]).dropDuplicates(["set_id"]),
-        "members": left.unionByName(new["members"]).select("set_id", "id").distinct(),
-        "bands": old["bands"].unionByName(new["bands"]).distinct(),
-    }
-    candidates = neardup.sharing_bands(new["bands"], every["bands"])
-    pairs = neardup.verified(candidates, new["sets"], every["sets"], max_distance)
-    pairs = run.write(neardup.id_pairs(pairs, new["members"].select("set_id", "id").distinct(), every["members"]), "pairs")
+    left = rows_without_keys(old["members"], "id", dropped_ids(spark, f"{root}/deduplicated"))
+    members = left.unionByName(new["members"]).select("set_id", "id").distinct()
+    bands = old["bands"].withColumn("new", F.lit(False)).unionByName(new["bands"].withColumn("new", F.lit(True)))
+    bands = checkpointed(rows_sharing_keys(bands, "key"))
+    candidates = neardup.sharing_bands(bands.where("new"), bands)
+    # A set that several runs stored is found once for each.
+    pairs = neardup.verified(candidates, new["sets"], old["sets"].unionByName(new["sets"]), max_distance).distinct()
+    pairs = run.write(neardup.id_pairs(pairs, new["members"].select("set_id", "id").distinct(), members), "pairs")
     run.commit()
     return pairs
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from threadmill import schemas
 from threadmill.functions.text import text_digest
 from threadmill.operators.filters import comments_in_eligible_posts, eligible_posts
+from threadmill.operators.key_filter import rows_without_keys
 from threadmill.operators.versions import merge_latest_versions
 from threadmill.plans.collect import materialize, negative_candidates, positive_candidates
 from threadmill.session import read_if_present
@@ -34,10 +35,15 @@ class Refresh:
         log = read_if_present(self.spark, f"{root}/log", LOG_SCHEMA)
         self.batches = _batches(self.spark, root)
         # One name per new dump file.
-        files = dump.select("dump_file").distinct().join(log, "dump_file", "left_anti")
+        files = dump.select("dump_file").distinct().join(F.broadcast(log), "dump_file", "left_anti")
         self.files = sorted(r["dump_file"] for r in files.collect())
         self.batch = uuid.uuid4().hex
-        self.lines = dump.join(log, "dump_file", "left_anti")
+        self.lines = dump.join(F.broadcast(log), "dump_file", "left_anti")
+
+    def in_new_files(self, rows: DataFrame) -> DataFrame:
+        """The ``rows`` whose ``dump_file`` this refresh takes."""
+        names = self.spark.createDataFrame([(name,) for name in self.files], "dump_file string")
+        return rows.join(F.broadcast(names), "dump_file", "left_semi")
 
     def write(self, rows: DataFrame, name: str) -> DataFrame:
         return materialize(rows, f"{self.root}/{self.batch}/{name}")
@@ -102,9 +108,13 @@ def refresh_deduplicated(dump: DataFrame, root: str) -> DataFrame:
 
 def deduplicated_comments(spark: SparkSession, root: str) -> DataFrame:
     """The deduplicated comments stored under ``root``, as of the last refresh."""
-    batches = _batches(spark, root)
-    dropped = committed(spark, root, batches, "dropped_ids", "id bigint")
-    return _stored_comments(spark, root, batches).join(dropped, "id", "left_anti").select(*schemas.COMMENT_COLUMNS)
+    comments = _stored_comments(spark, root, _batches(spark, root)).select(*schemas.COMMENT_COLUMNS)
+    return rows_without_keys(comments, "id", dropped_ids(spark, root))
+
+
+def dropped_ids(spark: SparkSession, root: str) -> DataFrame:
+    """The ids of all comments stored under ``root`` that are no longer among the deduplicated ones."""
+    return committed(spark, root, _batches(spark, root), "dropped_ids", "id bigint")
 
 
 def refresh_latest_versions(dump: DataFrame, root: str) -> DataFrame:
