@@ -129,3 +129,13 @@ def test_new_files_meet_only_stored_comments_that_share_a_band(spark, monkeypatc
     monkeypatch.setattr(neardup, "sharing_bands", lambda a, b: joined.append(b.count()) or sharing(a, b))
     found = near_index.match_new_files(spark.createDataFrame([*lines, late], schema), root).collect()
     assert len(found) == 1 and 2 <= joined[0] <= 2 * neardup.LSH_BANDS
+
+
+def test_texts_without_a_shared_mark_are_not_moved(spark, monkeypatch):
+    """A filter known to every task leaves them out before any join by row."""
+    read, map_rows = [], passages._map_rows
+    monkeypatch.setattr(passages, "_map_rows", lambda rows, *more: read.append(rows) or map_rows(rows, *more))
+    rows = [("f", i, i, dt.datetime(2018, 1, 1), " ".join(f"{w}{i % 9}" for w in WORDS)) for i in range(10)]
+    table = spark.createDataFrame(rows, "dump_file string, line_no long, id long, created timestamp, text string")
+    assert sorted(r["id"] for r in passages.copied_passages(table).collect()) == [0, 9]
+    assert "bit_or" in read[1]._jdf.queryExecution().optimizedPlan().toString()

@@ -26,8 +26,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.functions.text import tokens
+from threadmill.operators.key_filter import rows_with_keys
 from threadmill.operators.skew import hot_keys, look_up
-from threadmill.session import stored
+from threadmill.session import checkpointed, stored
 
 MIN_TOKENS = 20
 SENT_TEXTS = 1000  # texts whose runs a task sends on together,
@@ -145,7 +146,7 @@ def copied_passages(comments: DataFrame, min_tokens: int = MIN_TOKENS) -> DataFr
         return pa.RecordBatch.from_arrays([*columns, pa.array(found)], ["row", "id", "mark"])
 
     marked = stored(_map_rows(texts.select("row", "id", "words"), mark, "row bigint, id bigint, mark bigint"), "passage_marks")
-    likely = texts.join(_shared(marked, "mark").select("row").distinct(), "row", "left_semi")
+    likely = rows_with_keys(texts, "row", checkpointed(_shared(marked, "mark").select("row").distinct()))
 
     def grams(row: dict) -> pa.RecordBatch:
         text = np.array(row["words"], np.int64)
