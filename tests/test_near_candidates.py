@@ -66,6 +66,13 @@ def test_parts_of_one_set_are_not_joined(spark, monkeypatch):
     assert 2 <= kept["set_parts"].count() < 50
 
 
+def test_only_ids_of_matching_texts_are_moved(spark, monkeypatch):
+    kept, stored = {}, neardup.stored
+    monkeypatch.setattr(neardup, "stored", lambda df, name="stored": kept.setdefault(name, stored(df, name)))
+    neardup.near_duplicate_links(_texts_and_one_copy(spark))
+    assert {r["id"] for r in kept["set_members"].collect()} == {0, 300}
+
+
 def test_bands_of_one_set_are_not_joined(spark, monkeypatch):
     joined, sharing = [], neardup.sharing_bands
     monkeypatch.setattr(neardup, "sharing_bands", lambda a, b: joined.append(a.count()) or sharing(a, b))
