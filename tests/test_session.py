@@ -17,3 +17,9 @@ def test_a_table_in_one_file_is_dealt_over_all_cores(spark):
     table = stored(spark.range(0, 1000, numPartitions=1))
     assert table.rdd.getNumPartitions() == 2 * spark.sparkContext.defaultParallelism
     assert table.count() == 1000
+
+
+def test_stored_tables_are_packed_tightly(spark):
+    texts = spark.range(2000).selectExpr("id", "concat_ws(' ', 'the same words and', id, 'more of them') AS text")
+    table = stored(texts)
+    assert table.count() == 2000 and all(".zstd." in name for name in table.inputFiles())
